@@ -12,9 +12,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkc_casefold(s: pd.Series) -> pd.Series:
     return s.map(
         lambda v: None if v is None else unicodedata.normalize("NFKC", v).casefold(),
