@@ -34,5 +34,12 @@ def name_key(col) -> Column:
 
     Case, padding and composed versus decomposed accents do not change it.
     """
+    from pyspark.sql import SparkSession
+
+    from tidemark.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     c = F.col(col) if isinstance(col, str) else col
     return collapse_blanks(_nfkc_casefold(c))

@@ -110,3 +110,36 @@ class Files:
             self._fs.mkdirs(parent)
         if not self._fs.rename(self._path(src), self._path(dst)):
             raise OSError(f"rename failed: {src} -> {dst}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `tidemark` importable by Python workers, once per session.
+
+    Jobs with pandas UDFs or stateful pandas functions run tidemark code on
+    executors. Deployments normally ship it with `--py-files`; when the
+    session has no copy yet and the shared folder is a file system path, the
+    package is zipped there and added with `addPyFile`.
+    """
+    import os
+    import zipfile
+
+    import tidemark
+
+    if spark.conf.get("spark.tidemark.pyfiles", None):
+        return
+    root = shared_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(tidemark.__file__))
+    target_dir = os.path.join(local, "tidemark", f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(target_dir)
+    archive = os.path.join(target_dir, "tidemark.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.tidemark.pyfiles", archive)
