@@ -804,3 +804,21 @@ SELECT cut AS cut_date, (SELECT count(*) FROM full_) AS rows_full,
        count(*) FILTER (WHERE NOT (in_i AND in_f AND same)) AS mismatched_ids
 FROM cmp GROUP BY cut
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH v AS (SELECT * FROM ({_VALID_VERSIONS}) WHERE id IS NOT NULL),
+fst AS (SELECT id, CAST(date_trunc('month', min(date)) AS DATE) AS cohort_month FROM v GROUP BY id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM fst GROUP BY cohort_month),
+mx AS (SELECT max(date) AS m FROM registers),
+months AS (SELECT CAST(gs AS DATE) AS month
+           FROM generate_series(CAST((SELECT min(cohort_month) FROM fst) AS TIMESTAMP),
+                                CAST(date_trunc('month', (SELECT m FROM mx)) AS TIMESTAMP), INTERVAL 1 MONTH) t(gs)),
+grid AS (SELECT s.cohort_month, mo.month, s.cohort_size, least(last_day(mo.month), (SELECT m FROM mx)) AS e
+         FROM sizes s JOIN months mo ON mo.month >= s.cohort_month),
+act AS (SELECT g.cohort_month, g.month, count(*) AS n
+        FROM grid g JOIN fst f ON f.cohort_month = g.cohort_month
+        JOIN v ON v.id = f.id AND v.date <= g.e AND (v.valid_to IS NULL OR g.e < v.valid_to)
+        WHERE v.active GROUP BY g.cohort_month, g.month)
+SELECT g.cohort_month, g.month, g.cohort_size, coalesce(act.n, 0) AS active_at_end
+FROM grid g LEFT JOIN act ON act.cohort_month = g.cohort_month AND act.month = g.month
+"""

@@ -433,3 +433,59 @@ MAP_TO_JSON_SQL = f"""
 SELECT id, date, {canonical_map_sql("extras")} AS extras_json FROM snapshots
 """
 
+
+
+def customer_name_records(registers: DataFrame) -> DataFrame:
+    """(id, name_key) from each customer's newest journal row with both names.
+
+    One current name per id: historical names would chain unrelated
+    customers together through their renames.
+    """
+    from tidemark.operators.versions import latest_rows
+
+    named = registers.where(
+        F.col("id").isNotNull() & F.col("customer_first_name").isNotNull() & F.col("customer_last_name").isNotNull()
+    ).select("id", "customer_first_name", "customer_last_name", "date", "loaded_at", "line_no")
+    current = latest_rows(named)
+    keyed = current.select(
+        "id",
+        F.concat_ws(" ", name_key("customer_first_name"), name_key("customer_last_name")).alias("name_key"),
+    )
+    return keyed.where(F.length("name_key") > 1)
+
+
+def fuzzy_customer_matching(snapshots: DataFrame, registers: DataFrame) -> DataFrame:
+    """Clusters of customer ids whose current names are equal or one edit apart.
+
+    The current name is the newest journal name, or the newest stored
+    snapshot's for customers the journal never names.
+
+    Names are normalised first (NFKC, case folding, trimmed and collapsed
+    blanks), so case, padding and accent composition never separate two
+    records; one remaining typo links them. Output: every id in a cluster of
+    two or more ids, its cluster (the smallest id) and the cluster size.
+    """
+    from tidemark.operators.linkage import connected_components, star_edges
+
+    current = customer_name_records(registers)
+    stored_only = newest(snapshots).where(
+        F.col("id").isNotNull() & F.col("customer_first_name").isNotNull() & F.col("customer_last_name").isNotNull()
+    ).join(current.select("id"), "id", "left_anti").select(
+        "id", F.concat_ws(" ", name_key("customer_first_name"), name_key("customer_last_name")).alias("name_key")
+    )
+    records = current.unionByName(stored_only).checkpoint()
+    components = connected_components(star_edges(records))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    names = records.groupBy("id").agg(F.min("name_key").alias("name_key"))
+    return (
+        components.join(sizes, "component")
+        .where(F.col("cluster_size") >= 2)
+        .join(names, components.node == names.id)
+        .select("id", F.col("component").alias("cluster_id"), "cluster_size", "name_key")
+    )
+
+
+def fuzzy_customer_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that probably denote the same person, clustered."""
+    t = Tables(spark, tables_dir)
+    return fuzzy_customer_matching(t.snapshots(), t.registers())
