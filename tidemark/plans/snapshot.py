@@ -201,7 +201,7 @@ def snapshot_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     journal = t.registers()
     label = journal_mark(journal)
     store = SnapshotStore(spark, new_run_folder(spark, "snapshot-full"))
-    store.publish(full_snapshot(journal, t.subscriptions(), label), label)
+    store.publish(full_snapshot(journal, t.subscriptions(), label), label, count=False)
     return as_text(store.read(label))
 
 
@@ -217,7 +217,7 @@ def snapshot_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     journal = t.registers()
     label = journal_mark(journal)
     snap = incremental_snapshot(store.read(mark), journal, t.subscriptions(), mark, label)
-    store.publish(snap, label)
+    store.publish(snap, label, count=False)
     return as_text(store.read(label))
 
 

@@ -40,14 +40,28 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+# Dimensions whose estimated plan size is at most this are broadcast without
+# counting them first.
+BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of `df` (file sizes for scans; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast only after checking that it is small.
 
-    The check counts at most `max_rows + 1` rows, so it stays cheap even when
-    the table is unexpectedly large; a large table is returned unmarked and
-    the join falls back to a shuffle (where adaptive execution can still
-    split skewed keys).
+    The optimizer's size estimate decides first (for a scan it is the size
+    of the files); when it is unknown or above the byte limit, at most
+    `max_rows + 1` rows are counted, so the check stays cheap even when the
+    table is unexpectedly large. A large table is returned unmarked and the
+    join falls back to a shuffle (where adaptive execution can still split
+    skewed keys).
     """
+    if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
