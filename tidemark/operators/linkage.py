@@ -1,9 +1,10 @@
 """Linking records whose names differ by small spelling variants.
 
 Blocking by deletion neighbourhoods: every name key is expanded into itself
-plus each variant with one character removed. Two keys within one edit
-(insertion, deletion, or substitution / swap of one character) share a
-variant. Within each variant group every id is linked to the group's
+plus each variant with one character removed, and two keys are linked when
+they share a variant. That covers one inserted, deleted or substituted
+character, and a few two-character differences where removing one character
+from each name gives the same text. Within each variant group every id is linked to the group's
 smallest id only, a star rather than all pairs, so a very common name costs
 one edge per id. Connected components over those edges (iterative smallest
 label propagation, lineage cut by a checkpoint every round) give the

@@ -455,14 +455,15 @@ def customer_name_records(registers: DataFrame) -> DataFrame:
 
 
 def fuzzy_customer_matching(snapshots: DataFrame, registers: DataFrame) -> DataFrame:
-    """Clusters of customer ids whose current names are equal or one edit apart.
+    """Clusters of customer ids whose current names are equal or nearly so.
 
     The current name is the newest journal name, or the newest stored
     snapshot's for customers the journal never names.
 
     Names are normalised first (NFKC, case folding, trimmed and collapsed
     blanks), so case, padding and accent composition never separate two
-    records; one remaining typo links them. Output: every id in a cluster of
+    records; names sharing a one-character-deletion variant (one typo) are
+    linked, and links chain into clusters. Output: every id in a cluster of
     two or more ids, its cluster (the smallest id) and the cluster size.
     """
     from tidemark.operators.linkage import connected_components, star_edges
