@@ -93,8 +93,11 @@ def to_parquet(lines: DataFrame, root: str) -> None:
     other dates stay as they are. Values are not altered.
     """
     rows = good_rows(lines).dropDuplicates(LINE_ID)
+    # Range partitions on (date, file, line): a day's lines spread over as
+    # many tasks as their volume needs, and each task writes few date folders.
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartition("date", "file_name")
+        rows.repartitionByRange(n, "date", "file_name", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -154,8 +157,9 @@ def merge_into_table(spark: SparkSession, root: str, incoming: DataFrame) -> Non
     else:
         existing = spark.createDataFrame([], incoming.schema)
     merged = merge_files(existing, incoming).checkpoint()
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        merged.repartition("date")
+        merged.repartitionByRange(n, *ROW_ID)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
