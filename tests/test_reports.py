@@ -3,7 +3,6 @@
 import itertools
 
 import duckdb
-from pyspark.sql import functions as F
 
 from tests.rows import D, catalog, line, registers
 from tests.support import tables_dir

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import D, catalog, line, registers
 from tidemark.functions.maps import canonical_map_json

@@ -10,7 +10,6 @@ from tidemark.operators.compare import table_diff
 from tidemark.plans.snapshot import build_state
 from tidemark.schemas import SNAPSHOT_FIELDS
 from tidemark.session import Files, new_run_folder
-from tidemark.sources.tables import Tables
 from tidemark.streaming import jobs
 from pyspark.sql import types as T
 
