@@ -375,8 +375,10 @@ def refresh_consistency_check(registers: DataFrame, catalog: DataFrame) -> DataF
     v1..vn; on [d_i, d_i+1) the base is v_i and the winner is the newest of
     v_i+1..vn (none for the last interval, which keeps the base). The
     incremental result is computed per interval from those suffix maxima and
-    compared with the full build's row; intervals are then exploded over the
-    cut days and counted with map-side aggregation.
+    compared with the full build's row. Interval ends are journal days, so
+    each interval adds +1 (and +1 if it differs) at its start and takes them
+    back at its end; a running sum over the cut days gives the per-cut
+    counts without expanding customers by days.
     """
     cat = plan_catalog(catalog)
     days = journal_days(registers)
@@ -421,19 +423,26 @@ def refresh_consistency_check(registers: DataFrame, catalog: DataFrame) -> DataF
         F.col("_after_own").alias("_inc"),
         "_full",
     )
-    intervals = during.unionByName(before).withColumn("_bad", differs("_inc"))
-    per_cut = explode_covered_days(intervals, cuts, "cut_date").groupBy("cut_date").agg(
-        F.count(F.lit(1)).alias("rows_incremental"), F.count_if("_bad").alias("_bad")
+    intervals = during.unionByName(before).withColumn("_bad", differs("_inc").cast("long"))
+    starts = intervals.select(F.col("valid_from").alias("cut_date"), F.lit(1).alias("_n"), "_bad")
+    ends = intervals.where(F.col("valid_to").isNotNull()).select(
+        F.col("valid_to").alias("cut_date"), F.lit(-1).alias("_n"), (-F.col("_bad")).alias("_bad")
     )
+    deltas = starts.unionByName(ends).groupBy("cut_date").agg(F.sum("_n").alias("_dn"), F.sum("_bad").alias("_db"))
     rows_full = full_snapshot(registers, catalog).count()
     cut_table = spark.createDataFrame([(c,) for c in cuts], "cut_date date")
-    return cut_table.join(per_cut, "cut_date", "left").select(
+    # One row per cut day: a global running sum over a calendar-sized table.
+    running = Window.orderBy("cut_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_cut = cut_table.join(deltas, "cut_date", "left").select(
+        "cut_date",
+        F.sum(F.coalesce("_dn", F.lit(0))).over(running).alias("rows_incremental"),
+        F.sum(F.coalesce("_db", F.lit(0))).over(running).alias("_bad"),
+    )
+    return per_cut.select(
         "cut_date",
         F.lit(rows_full).cast("long").alias("rows_full"),
-        F.coalesce("rows_incremental", F.lit(0)).cast("long").alias("rows_incremental"),
-        (F.coalesce("_bad", F.lit(0)) + F.abs(F.lit(rows_full) - F.coalesce("rows_incremental", F.lit(0))))
-        .cast("long")
-        .alias("mismatched_ids"),
+        F.col("rows_incremental").cast("long"),
+        (F.col("_bad") + F.abs(F.lit(rows_full) - F.col("rows_incremental"))).cast("long").alias("mismatched_ids"),
     )
 
 
