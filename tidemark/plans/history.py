@@ -831,3 +831,58 @@ act AS (SELECT g.cohort_month, g.month, count(*) AS n
 SELECT g.cohort_month, g.month, g.cohort_size, coalesce(act.n, 0) AS active_at_end
 FROM grid g LEFT JOIN act ON act.cohort_month = g.cohort_month AND act.month = g.month
 """
+
+
+def plan_revenue_daily(registers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per journal day and plan: state rows on the plan, active ones, revenue.
+
+    The per-day state of `daily_active_revenue`, split by plan. Each version
+    adds its contribution to its plan on `valid_from` and removes it on
+    `valid_to`; a running sum per plan over the days gives the totals. Only
+    (day, plan) pairs with at least one state row are listed.
+    """
+    v = valid_versions(registers, catalog)
+    active = F.coalesce(F.col("active"), F.lit(False))
+    amounts = {
+        "c": F.lit(1).cast("long"),
+        "a": active.cast("long"),
+        "r": F.when(active, F.coalesce("cost", F.lit(0))).otherwise(0).cast("long"),
+    }
+    starts = v.select("subscription", F.col("valid_from").alias("date"), *[e.alias(n) for n, e in amounts.items()])
+    ends = v.where(F.col("valid_to").isNotNull()).select(
+        "subscription", F.col("valid_to").alias("date"), *[(-e).alias(n) for n, e in amounts.items()]
+    )
+    deltas = starts.unionByName(ends).groupBy("subscription", "date").agg(
+        F.sum("c").alias("dc"), F.sum("a").alias("da"), F.sum("r").alias("dr")
+    )
+    # Running totals per plan at its change dates (at most one row per plan
+    # and day), each valid until the plan's next change date.
+    by_plan = Window.partitionBy("subscription").orderBy("date")
+    running = by_plan.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = deltas.select(
+        "subscription",
+        F.col("date").alias("valid_from"),
+        F.lead("date").over(by_plan).alias("valid_to"),
+        F.sum("dc").over(running).cast("long").alias("customers"),
+        F.sum("da").over(running).cast("long").alias("active_customers"),
+        F.sum("dr").over(running).cast("long").alias("revenue"),
+    )
+    totals = explode_covered_days(levels, journal_days(registers), "date").select(
+        "date", "subscription", "customers", "active_customers", "revenue"
+    )
+    return totals.where(F.col("customers") > 0)
+
+
+def plan_revenue_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State rows, active customers and revenue per plan on every journal day."""
+    t = Tables(spark, tables_dir)
+    return plan_revenue_daily(t.registers(), t.subscriptions())
+
+
+PLAN_REVENUE_DAILY_SQL = f"""
+WITH v AS ({_VALID_VERSIONS}), d AS (SELECT DISTINCT date FROM registers)
+SELECT d.date, v.subscription, count(*) AS customers, count(*) FILTER (WHERE v.active) AS active_customers,
+       CAST(coalesce(sum(v.cost) FILTER (WHERE v.active), 0) AS BIGINT) AS revenue
+FROM d JOIN v ON v.date <= d.date AND (v.valid_to IS NULL OR d.date < v.valid_to)
+GROUP BY d.date, v.subscription
+"""

@@ -490,3 +490,73 @@ def fuzzy_customer_matching_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Customer ids that probably denote the same person, clustered."""
     t = Tables(spark, tables_dir)
     return fuzzy_customer_matching(t.snapshots(), t.registers())
+
+
+def snapshot_changes(snapshots: DataFrame) -> DataFrame:
+    """Inserted, deleted, updated and unchanged customers between every pair
+    of consecutive stored snapshot dates.
+
+    Each date is paired with the next one through a small table of the
+    stored dates; rows then join on (next date, id) null-safely, so all pairs
+    are compared in one full outer join instead of one job per pair.
+    """
+    dates = snapshots.select("date").distinct()
+    # One row per stored date: a global window over a calendar-sized table.
+    pairs = dates.select(F.col("date").alias("previous"), F.lead("date").over(Window.orderBy("date")).alias("current"))
+    pairs = pairs.where(F.col("current").isNotNull())
+    cols = [c for c in SNAPSHOT_FIELDS if c != "id"]
+    image = [canonical_map_json(c).alias(c) if c == "extras" else F.col(c) for c in cols]
+    left = snapshots.join(pairs, snapshots.date == pairs.previous).select(
+        "previous", "current", "id", F.struct(*image).alias("_p")
+    )
+    right = snapshots.join(pairs, snapshots.date == pairs.current).select(
+        F.col("previous").alias("_prev2"), F.col("current").alias("_cur2"), F.col("id").alias("_id2"),
+        F.struct(*image).alias("_c"),
+    )
+    joined = left.join(
+        right,
+        (F.col("current") == F.col("_cur2")) & F.col("id").eqNullSafe(F.col("_id2")),
+        "full_outer",
+    )
+    kind = (
+        F.when(F.col("_p").isNull(), F.lit("inserted"))
+        .when(F.col("_c").isNull(), F.lit("deleted"))
+        .when(F.col("_p").eqNullSafe(F.col("_c")), F.lit("unchanged"))
+        .otherwise(F.lit("updated"))
+    )
+    per = joined.select(
+        F.coalesce("previous", "_prev2").alias("previous_date"),
+        F.coalesce("current", "_cur2").alias("current_date"),
+        kind.alias("kind"),
+    )
+    counts = per.groupBy("previous_date", "current_date").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("inserted", "deleted", "updated", "unchanged")]
+    )
+    return counts
+
+
+def snapshot_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer changes between each pair of consecutive stored snapshots."""
+    return snapshot_changes(Tables(spark, tables_dir).snapshots())
+
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT date FROM snapshots),
+p AS (SELECT date AS previous, lead(date) OVER (ORDER BY date) AS current FROM d),
+pairs AS (SELECT * FROM p WHERE current IS NOT NULL),
+l AS (SELECT pairs.previous, pairs.current, s.*, {canonical_map_sql("s.extras")} AS x FROM snapshots s JOIN pairs ON s.date = pairs.previous),
+r AS (SELECT pairs.previous, pairs.current, s.*, {canonical_map_sql("s.extras")} AS x FROM snapshots s JOIN pairs ON s.date = pairs.current),
+j AS (SELECT coalesce(l.previous, r.previous) AS previous_date, coalesce(l.current, r.current) AS current_date,
+             CASE WHEN l.current IS NULL THEN 'inserted' WHEN r.current IS NULL THEN 'deleted'
+                  WHEN l.active IS NOT DISTINCT FROM r.active AND l.subscription IS NOT DISTINCT FROM r.subscription
+                   AND l.customer_first_name IS NOT DISTINCT FROM r.customer_first_name
+                   AND l.customer_last_name IS NOT DISTINCT FROM r.customer_last_name
+                   AND l.cost IS NOT DISTINCT FROM r.cost AND l.start_date IS NOT DISTINCT FROM r.start_date
+                   AND l.end_date IS NOT DISTINCT FROM r.end_date AND l.numberOfChannels IS NOT DISTINCT FROM r.numberOfChannels
+                   AND l.x IS NOT DISTINCT FROM r.x THEN 'unchanged' ELSE 'updated' END AS kind
+      FROM l FULL OUTER JOIN r ON l.current = r.current AND l.id IS NOT DISTINCT FROM r.id)
+SELECT previous_date, current_date,
+       count(*) FILTER (WHERE kind = 'inserted') AS inserted, count(*) FILTER (WHERE kind = 'deleted') AS deleted,
+       count(*) FILTER (WHERE kind = 'updated') AS updated, count(*) FILTER (WHERE kind = 'unchanged') AS unchanged
+FROM j GROUP BY previous_date, current_date
+"""
