@@ -150,6 +150,7 @@ def merge_into_table(spark: SparkSession, root: str, incoming: DataFrame) -> Non
     """
     columns = incoming.columns
     if Files(spark, root).exists(root):
+        # The journal days the files touch: at most one value per calendar day.
         dates = [r[0] for r in incoming.select("date").distinct().collect()]
         existing = spark.read.parquet(root).where(F.col("date").isin(dates)).select(*columns)
     else:
