@@ -391,6 +391,10 @@ def refresh_consistency_check(registers: DataFrame, catalog: DataFrame) -> DataF
     v = enrich(valid_versions(registers, cat), cat)
     image = F.struct(*VERSION_ORDER, *[c for c in JOURNAL_FIELDS], "numberOfChannels", canonical_map_json("extras").alias("extras"))
     ordered = Window.partitionBy("id").orderBy("date")
+    # Suffix maxima as growing frames over the reversed order, which Spark
+    # evaluates incrementally (a frame ending at UNBOUNDED FOLLOWING would be
+    # recomputed for every row).
+    reversed_ = Window.partitionBy("id").orderBy(F.col("date").desc())
     whole = Window.partitionBy("id")
     v = v.select(
         "id",
@@ -398,8 +402,8 @@ def refresh_consistency_check(registers: DataFrame, catalog: DataFrame) -> DataF
         F.lead("date").over(ordered).alias("_next"),
         F.row_number().over(ordered).alias("_n"),
         image.alias("_own"),
-        F.max(image).over(ordered.rowsBetween(1, Window.unboundedFollowing)).alias("_after_next"),
-        F.max(image).over(ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_after_own"),
+        F.max(image).over(reversed_.rowsBetween(Window.unboundedPreceding, -1)).alias("_after_next"),
+        F.max(image).over(reversed_.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_after_own"),
         F.max(image).over(whole).alias("_full"),
     )
 
