@@ -297,24 +297,28 @@ def journal_vs_prior_snapshot(registers: DataFrame, snapshots: DataFrame) -> Dat
 
     An as-of join: journal dates map to their prior snapshot date through a
     small date table (broadcast after a size check), then lines join the
-    snapshot on (prior date, id). Adaptive execution splits the partitions
-    of a hot customer on the journal side.
+    snapshot on (prior date, id). A customer holding a large share of the
+    lines is salted: its lines spread over buckets by line identity and its
+    snapshot rows are replicated per bucket, so no task gets all its lines.
     """
+    from tidemark.operators.skew import salted_join
+
     prior = broadcast_if_small(prior_snapshot_dates(registers, snapshots))
-    lines = registers.where(F.col("id").isNotNull()).join(prior, "date", "inner").alias("r")
+    lines = registers.where(F.col("id").isNotNull()).join(prior, "date", "inner")
     snap = snapshots.where(F.col("id").isNotNull()).select(
-        F.col("date").alias("_sdate"), "id", *[F.col(c).alias(f"_s_{c}") for c in PAYLOAD_FIELDS],
+        F.col("date").alias("_sdate"), F.col("id").alias("_sid"), *[F.col(c).alias(f"_s_{c}") for c in PAYLOAD_FIELDS],
         F.lit(True).alias("_found"),
-    ).alias("s")
-    joined = lines.join(
-        snap, (F.col("r.prior_date") == F.col("s._sdate")) & (F.col("r.id") == F.col("s.id")), "left"
+    )
+    joined = salted_join(
+        lines, snap, [("prior_date", "_sdate"), ("id", "_sid")], ("id", "_sid"),
+        spread_by=["date", "loaded_at", "line_no"], how="left",
     )
     same = None
     for c in PAYLOAD_FIELDS:
-        eq = F.col(f"r.{c}").eqNullSafe(F.col(f"_s_{c}"))
+        eq = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
         same = eq if same is None else same & eq
     change = F.when(F.col("_found").isNull(), F.lit("new")).when(same, F.lit("same")).otherwise(F.lit("changed"))
-    return joined.select("r.date", "r.loaded_at", "r.line_no", "r.id", "r.prior_date", change.alias("change"))
+    return joined.select("date", "loaded_at", "line_no", "id", "prior_date", change.alias("change"))
 
 
 def snapshot_reconcile(registers: DataFrame, catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
