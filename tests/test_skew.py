@@ -16,7 +16,7 @@ def test_salted_join_equals_plain_join_and_spreads_the_heavy_key(spark):
     salted = salted_join(lines, other, [("k", "k2"), ("d", "d2")], ("k", "k2"), ["seq"], how="left", salts=8,
                          min_share=0.1)
     plain = lines.join(other, (F.col("k") == F.col("k2")) & (F.col("d") == F.col("d2")), "left")
-    key = lambda df: sorted(tuple(r) for r in df.select("k", "seq", "d", "v").collect())
+    key = lambda df: sorted((tuple(r) for r in df.select("k", "seq", "d", "v").collect()), key=repr)
     assert key(salted) == key(plain)
     buckets = lines.where("k = 7").select(F.pmod(F.xxhash64("seq"), F.lit(8)).alias("b")).distinct().count()
     assert buckets == 8
