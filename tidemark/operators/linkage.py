@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import salted_join
+
 
 def deletion_variants(key: Column) -> Column:
     """The key and all keys with exactly one character removed."""
@@ -30,13 +32,11 @@ def deletion_variants(key: Column) -> Column:
 def star_edges(records: DataFrame, key: str = "name_key") -> DataFrame:
     """Edges (id, center) joining each id to the smallest id sharing a variant."""
     variants = records.select("id", F.explode(deletion_variants(F.col(key))).alias("_variant")).distinct()
-    centers = variants.groupBy("_variant").agg(F.min("id").alias("center"))
-    return (
-        variants.join(centers, "_variant")
-        .where(F.col("id") != F.col("center"))
-        .select("id", "center")
-        .distinct()
+    centers = variants.groupBy("_variant").agg(F.min("id").alias("center")).select(
+        F.col("_variant").alias("_v"), "center"
     )
+    linked = salted_join(variants, centers, [("_variant", "_v")], ("_variant", "_v"), spread_by=["id"])
+    return linked.where(F.col("id") != F.col("center")).select("id", "center").distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "id", dst: str = "center") -> DataFrame:

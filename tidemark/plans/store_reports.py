@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from tidemark.functions.maps import canonical_map_json, canonical_map_sql, map_text
 from tidemark.functions.text import name_key
 from tidemark.operators import compare
+from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import plan_catalog
 from tidemark.schemas import JOURNAL_FIELDS, SNAPSHOT_FIELDS
 from tidemark.session import scalar
@@ -184,7 +185,8 @@ def possible_duplicate_customers(snapshot: DataFrame) -> DataFrame:
 
     The name key is NFKC, case-folded, trimmed and blank-collapsed per name,
     joined by one blank. Ids are made distinct per key first (a partial
-    aggregation), so a very common name costs one row per id.
+    aggregation), so a very common name costs one row per id, and a name
+    shared by a large share of customers is salted in the join back.
     """
     named = snapshot.where(
         F.col("id").isNotNull() & F.col("customer_first_name").isNotNull() & F.col("customer_last_name").isNotNull()
@@ -194,7 +196,9 @@ def possible_duplicate_customers(snapshot: DataFrame) -> DataFrame:
         F.concat_ws(" ", name_key("customer_first_name"), name_key("customer_last_name")).alias("name_key"),
     ).distinct()
     sizes = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
-    return keyed.join(sizes, "name_key").select("name_key", "id", "group_size")
+    sizes = sizes.select(F.col("name_key").alias("_key"), "group_size")
+    joined = salted_join(keyed, sizes, [("name_key", "_key")], ("name_key", "_key"), spread_by=["id"])
+    return joined.select("name_key", "id", "group_size")
 
 
 def sample_audit(snapshot: DataFrame, seed: int = 7, k: int = 20) -> DataFrame:
