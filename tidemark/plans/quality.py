@@ -222,38 +222,37 @@ def journal_profile(registers: DataFrame) -> DataFrame:
 
 def journal_day_stats(registers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily health: rows, distinct and new ids, null ids, unknown plans,
-    late and repeated lines."""
+    late and repeated lines.
+
+    Row-level figures come from one aggregation of the journal into distinct
+    rows with their copy counts; id figures from a distinct of the two
+    columns (date, id), which only reads those columns and is shared by the
+    distinct-id and new-id counts.
+    """
     flagged = matched_flag(registers, plan_catalog(catalog))
-    base = flagged.groupBy("date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("id").isNull()).alias("null_id_rows"),
-        F.count_if(~F.col("matched")).alias("unmatched_rows"),
-        F.count_if(is_late()).alias("late_rows"),
-    )
-    ids = registers.where(F.col("id").isNotNull()).select("id", "date")
-    distinct_ids = ids.groupBy("date", "id").agg(F.lit(1).alias("_one")).groupBy("date").agg(
-        F.count(F.lit(1)).alias("distinct_ids")
+    rows = flagged.groupBy(*registers.columns, "matched").agg(F.count(F.lit(1)).alias("n"))
+    base = rows.groupBy("date").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0)).alias("null_id_rows"),
+        F.sum(F.when(~F.col("matched"), F.col("n")).otherwise(0)).alias("unmatched_rows"),
+        F.sum(F.when(is_late(), F.col("n")).otherwise(0)).alias("late_rows"),
     )
-    new_ids = ids.groupBy("id").agg(F.min("date").alias("date")).groupBy("date").agg(
+    id_days = registers.where(F.col("id").isNotNull()).select("date", "id").distinct()
+    distinct_ids = id_days.groupBy("date").agg(F.count(F.lit(1)).alias("distinct_ids"))
+    new_ids = id_days.groupBy("id").agg(F.min("date").alias("date")).groupBy("date").agg(
         F.count(F.lit(1)).alias("new_ids")
     )
-    distinct_rows = registers.groupBy(*registers.columns).agg(F.lit(1).alias("_one")).groupBy("date").agg(
-        F.count(F.lit(1)).alias("distinct_rows")
-    )
-    out = (
-        base.join(distinct_ids, "date", "left")
-        .join(new_ids, "date", "left")
-        .join(distinct_rows, "date", "left")
-    )
+    out = base.join(distinct_ids, "date", "left").join(new_ids, "date", "left")
     return out.select(
         "date",
-        "rows",
+        F.col("rows").cast("long"),
         F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
         F.coalesce("new_ids", F.lit(0)).cast("long").alias("new_ids"),
         F.col("null_id_rows").cast("long"),
         F.col("unmatched_rows").cast("long"),
         F.col("late_rows").cast("long"),
-        (F.col("rows") - F.coalesce("distinct_rows", F.lit(0))).cast("long").alias("repeated_rows"),
+        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
     )
 
 
