@@ -165,3 +165,19 @@ def test_map_text_ignores_key_order_and_keeps_empty_apart_from_null(spark):
     )
     texts = [r[0] for r in df.select(canonical_map_json("m")).collect()]
     assert texts == ['{"a":"1","b":"2"}', '{"a":"1","b":"2"}', "{}", None, '{"é":null}']
+
+
+def test_replacing_a_partition_keeps_the_others_and_the_old_copy(spark):
+    cat = catalog(spark)
+    store = SnapshotStore(spark, new_run_folder(spark, "test-replace"))
+    j1 = registers(spark, [line(1, D(2024, 3, 1))])
+    store.publish(full_snapshot(j1, cat), D(2024, 3, 1))
+    j2 = registers(spark, [line(1, D(2024, 3, 1)), line(2, D(2024, 3, 2))])
+    store.publish(full_snapshot(j2, cat), D(2024, 3, 2))
+    with pytest.raises(FileExistsError):
+        store.publish(full_snapshot(j2, cat), D(2024, 3, 2))
+    j3 = registers(spark, [line(1, D(2024, 3, 1)), line(2, D(2024, 3, 2)), line(3, D(2024, 3, 2))])
+    assert store.publish(full_snapshot(j3, cat, D(2024, 3, 2)), D(2024, 3, 2), replace=True) == 3
+    counts = {r[0]: r[1] for r in store.history().groupBy("date").count().collect()}
+    assert counts == {D(2024, 3, 1): 1, D(2024, 3, 2): 3}
+    assert any(d.startswith("date=2024-03-02") for d in store.files.list_dirs(f"{store.root}/_superseded"))

@@ -201,7 +201,7 @@ def snapshot_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     journal = t.registers()
     label = journal_mark(journal)
     store = SnapshotStore(spark, new_run_folder(spark, "snapshot-full"))
-    store.publish(full_snapshot(journal, t.subscriptions(), label), label, count=False)
+    store.publish(full_snapshot(journal, t.subscriptions(), label), label, count=False, replace=True)
     return as_text(store.read(label))
 
 
