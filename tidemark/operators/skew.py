@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Heavy keys are found with one aggregation over the key column; there can be
-at most 1 / min_share of them, so the list is small by construction. Rows of
+Heavy keys are found in one pass of frequent-items counting over the key
+column; there can be at most about 1 / min_share of them, so the list is
+small by construction. Rows of
 a heavy key on the large side are spread over `salts` buckets by a hash of
 their own columns, and the matching rows on the other side are replicated
 once per bucket. Other keys keep bucket 0 and join as usual.
@@ -17,14 +18,14 @@ DEFAULT_MIN_SHARE = 0.01
 
 
 def heavy_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> list:
-    """Non-null values of `key` holding at least `min_share` of the rows."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    if total == 0:
-        return []
-    hot = counts.where(F.col("_n") >= F.lit(min_share * total)).select(key)
-    # At most 1 / min_share keys can reach the share.
-    return [r[0] for r in hot.limit(int(1 / min_share) + 1).collect()]
+    """Non-null values of `key` that may hold at least `min_share` of the rows.
+
+    One distributed pass of Spark's frequent-items counting: every key above
+    the share is returned (a few below it may be too, which only salts them
+    needlessly), and there are at most about 1 / min_share of them.
+    """
+    row = df.select(key).stat.freqItems([key], support=min_share).first()
+    return [v for v in (row[0] if row is not None else []) if v is not None]
 
 
 def salted_join(
