@@ -12,5 +12,3 @@ Structured Streaming versions of the intake and the state table.
 Every job is a DataFrame plan: it takes DataFrames or paths and returns a
 DataFrame, and the heavy work runs in Spark.
 """
-
-__all__ = ["schemas", "session"]

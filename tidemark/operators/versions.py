@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.schemas import JOURNAL_FIELDS, VERSION_ORDER
+from tidemark.schemas import VERSION_ORDER
 from tidemark.session import broadcast_if_small
 
 
@@ -105,7 +105,3 @@ def explode_covered_days(versions: DataFrame, days: list[dt.date], name: str = "
         lambda d: (d >= F.col("valid_from")) & (F.col("valid_to").isNull() | (d < F.col("valid_to"))),
     )
     return versions.select("*", F.explode(covered).alias(name))
-
-
-def journal_payload(df: DataFrame) -> DataFrame:
-    return df.select(*JOURNAL_FIELDS, *VERSION_ORDER)

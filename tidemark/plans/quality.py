@@ -20,7 +20,6 @@ from tidemark.session import broadcast_if_small, scalar
 from tidemark.sources.tables import Tables
 
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def micros_since_day_start(date_col: str = "date", ts_col: str = "loaded_at", offset_days: int = 0) -> Column:

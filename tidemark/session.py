@@ -102,16 +102,6 @@ class Files:
             if status.isDirectory()
         )
 
-    def has_files(self, path: str) -> bool:
-        """True when the folder holds at least one visible data file."""
-        if not self.exists(path):
-            return False
-        for status in self._fs.listStatus(self._path(path)):
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith(("_", ".")):
-                return True
-        return False
-
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
