@@ -181,3 +181,31 @@ def test_replacing_a_partition_keeps_the_others_and_the_old_copy(spark):
     counts = {r[0]: r[1] for r in store.history().groupBy("date").count().collect()}
     assert counts == {D(2024, 3, 1): 1, D(2024, 3, 2): 3}
     assert any(d.startswith("date=2024-03-02") for d in store.files.list_dirs(f"{store.root}/_superseded"))
+
+
+def test_empty_store_or_rowless_partition_means_full_build(spark):
+    from tidemark.schemas import SNAPSHOT_FILE_SCHEMA
+    from tidemark.session import Files
+
+    cat = catalog(spark)
+    j = registers(spark, [line(1, D(2024, 3, 1)), line(2, D(2024, 3, 2))])
+    empty_root = new_run_folder(spark, "test-empty-store")
+    Files(spark, empty_root).mkdirs(empty_root)
+    assert refresh(SnapshotStore(spark, empty_root), j, cat)["outcome"] == "full"
+    rowless_root = new_run_folder(spark, "test-rowless")
+    spark.createDataFrame([], SNAPSHOT_FILE_SCHEMA).write.parquet(f"{rowless_root}/date=2024-02-01")
+    store = SnapshotStore(spark, rowless_root)
+    assert store.mark() is None
+    result = refresh(store, j, cat)
+    assert result["outcome"] == "full" and result["rows_written"] == 2
+
+
+def test_column_order_of_a_published_snapshot_does_not_matter(spark):
+    cat = catalog(spark)
+    store = SnapshotStore(spark, new_run_folder(spark, "test-order"))
+    snap = full_snapshot(registers(spark, [line(1, D(2024, 3, 1), "Sports")]), cat)
+    reordered = snap.select("subscription", *[c for c in snap.columns if c != "subscription"])
+    store.publish(reordered, D(2024, 3, 1))
+    back = store.read(D(2024, 3, 1))
+    assert back.columns[:3] == ["id", "active", "subscription"]
+    assert table_diff(back, snap).count() == 0
