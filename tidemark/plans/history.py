@@ -241,9 +241,8 @@ def publish_every_day(states: DataFrame, root: str) -> None:
     Rows are range-partitioned on (date, id) so each task writes one id range
     of one or two days, not a file per day per task.
     """
-    n = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        states.repartitionByRange(n, "date", "id")
+        states.repartitionByRange("date", "id")
         .write.mode("errorifexists")
         .partitionBy("date")
         .parquet(root)

@@ -93,9 +93,8 @@ def to_parquet(lines: DataFrame, root: str) -> None:
     rows = good_rows(lines).dropDuplicates(LINE_ID)
     # Range partitions on (date, file, line): a day's lines spread over as
     # many tasks as their volume needs, and each task writes few date folders.
-    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(n, "date", "file_name", "line_no")
+        rows.repartitionByRange("date", "file_name", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -156,9 +155,8 @@ def merge_into_table(spark: SparkSession, root: str, incoming: DataFrame) -> Non
     else:
         existing = spark.createDataFrame([], incoming.schema)
     merged = merge_files(existing, incoming).checkpoint()
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        merged.repartitionByRange(n, *ROW_ID)
+        merged.repartitionByRange(*ROW_ID)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")

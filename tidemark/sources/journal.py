@@ -37,11 +37,9 @@ def write_journal(journal: DataFrame, root: str, order_within_id: list[str] | No
     `YYYY-MM-DD`.
     """
     order_within_id = order_within_id or []
-    spark = journal.sparkSession
     sort_cols = ["date", F.col("id").asc_nulls_first()] + [F.col(c) for c in order_within_id]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        journal.repartitionByRange(n, *sort_cols)
+        journal.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .select(*JOURNAL_FIELDS, "date")
         .write.mode("overwrite")
