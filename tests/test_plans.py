@@ -35,3 +35,20 @@ def test_increment_pushes_the_mark_and_keeps_the_base_unshuffled(spark):
     assert "GreaterThan(date,2024-04-30)" in winners
     assert "ReadSchema: struct<id:bigint" in winners and "loaded_at" in winners
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_job_plans_a_cross_product_or_row_at_a_time_python(spark):
+    from tests.test_reference_sql import CASES
+    from tidemark.plans import history, models, quality, store_reports
+
+    jobs = [job for job, _ in CASES] + [
+        quality.unmatched_plans_job, quality.journal_profile_job, store_reports.catalog_validate_job,
+        store_reports.possible_duplicate_customers_job, store_reports.sample_audit_job,
+        history.approx_distinct_ids_job, history.approx_ids_per_plan_job, history.approx_cost_quantiles_job,
+        models.next_plan_model_job,
+    ]
+    folder = tables_dir("sf0.001")
+    for job in jobs:
+        plan = plan_of(job(spark, folder))
+        for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert banned not in plan, (job.__name__, banned)
