@@ -87,3 +87,14 @@ def test_change_feed_classifies_in_arrival_order(spark):
     late = [r for r in feed if r["line_no"] == 9]
     assert [r["change"] for r in late] == ["stale"]
     assert all(r["id"] is not None for r in feed)
+
+
+def test_late_lines_are_routed_to_the_side_table(spark):
+    run = new_run_folder(spark, "test-stream-late")
+    df = two_waves(spark, lambda src: jobs.route_late_stream(src, f"{run}/main", f"{run}/side", f"{run}/ck"))
+    side_schema = T.StructType.fromDDL("date date, loaded_at timestamp, line_no bigint, id bigint, lag_hours bigint")
+    side = jobs.read_log(spark, f"{run}/side", side_schema).collect()
+    main = jobs.read_log(spark, f"{run}/main", df.schema).count()
+    assert main + len(side) == df.count()
+    assert [(r["date"], r["line_no"]) for r in side] == [(D(2024, 3, 1), 9)]  # the line loaded on 2024-03-20
+    assert side[0]["lag_hours"] == (dt.datetime(2024, 3, 20) - dt.datetime(2024, 3, 2)).days * 24
