@@ -98,3 +98,18 @@ def test_late_lines_are_routed_to_the_side_table(spark):
     assert main + len(side) == df.count()
     assert [(r["date"], r["line_no"]) for r in side] == [(D(2024, 3, 1), 9)]  # the line loaded on 2024-03-20
     assert side[0]["lag_hours"] == (dt.datetime(2024, 3, 20) - dt.datetime(2024, 3, 2)).days * 24
+
+
+def test_quarantine_stream_matches_the_batch_split(spark):
+    from tests.test_intake import EXPECTED_REASON, LINES_DDL, RAW, raw_lines
+
+    run = new_run_folder(spark, "test-stream-quarantine")
+    landing = new_run_folder(spark, "test-landing-lines")
+    land(spark, raw_lines(spark), landing, 1)
+    source = jobs.journal_stream(spark, landing, T.StructType.fromDDL(LINES_DDL), 1)
+    jobs.quarantine_stream(source, f"{run}/out", f"{run}/ck")
+    schema = T.StructType.fromDDL("date date, file_name string, line_no bigint, line string, reason string, outcome string")
+    out = jobs.read_log(spark, f"{run}/out", schema).collect()
+    reasons = {r["line_no"]: r["reason"] for r in out if r["outcome"] == "bad"}
+    assert [reasons.get(i + 1) for i in range(len(RAW))] == EXPECTED_REASON
+    assert len(out) == len(RAW)
