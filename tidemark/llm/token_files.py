@@ -20,9 +20,12 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import struct
+import unicodedata
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -107,36 +110,49 @@ class TokenFile:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer, each distinct word once where the tokenizer allows it.
+    """Encodes texts with a tokenizer, each distinct part of a text once where the tokenizer allows it.
 
     A tokenizer that drops white space gives a text the ids of its words one
-    after the other. Known words are kept, up to a limit.
+    after the other; one that also separates letters, digits and other signs
+    and ignores case does so for these pieces of a word. Both are tried out
+    first. Known words and pieces are kept, up to a limit.
     """
 
-    MOST_WORDS = 1_000_000
+    MOST_KNOWN = 500_000
+    SLICE_BYTES = 4 * 1024 * 1024
     # Characters that the column splitter takes for white space and a tokenizer may not.
     SEPARATORS = "[\x1c-\x1f]"
+    PIECE = re.compile(r"[^\W\d_]+|\d+|(?:\W|_)+")
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.known = tokenizer, {}
-        self.by_word = self._whole(["x y\n\t z"])[0].tolist() == np.concatenate(self._whole(["x", "y", "z"])).tolist()
+        self.by_word = self._same("x y\n\t z", ["x", "y", "z"])
+        self.by_piece = self.by_word and self._same("Xyz%,.41é-É", ["xyz", "%,.", "41", "é", "-", "é"])
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+    def _same(self, text: str, parts: list[str]) -> bool:
+        whole, *each = self._ids([text, *parts])
+        return whole == b"".join(each)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4") for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _pieces(self, word: str) -> list[str]:
+        if not self.by_piece or "'" in word or "<" in word or not unicodedata.is_normalized("NFC", word):
+            return [word]
+        return self.PIECE.findall(word.lower() if word.isascii() else word)
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.MOST_WORDS:
-            self.known, new = {}, words
-        self.known.update(zip(new, (ids.tobytes() for ids in self._whole(new))))
-        return [self.known[w] for w in words]
-
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """Ids of each text; a null text has none."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if not self.by_word:
-            return self._whole(texts.to_pylist())
+        known = self.known
+        if len(known) > self.MOST_KNOWN:
+            known.clear()
+        new = {w: self._pieces(w) for w in words if w not in known}
+        pieces = list({p for parts in new.values() for p in parts if p not in known})
+        known.update(zip(pieces, self._ids(pieces)))
+        known.update([(w, b"".join([known[p] for p in parts])) for w, parts in new.items()])
+        return [known[w] for w in words]
+
+    def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.utf8_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         ids = self._word_ids(words.dictionary.to_pylist())
@@ -150,9 +166,21 @@ class Encoder:
         cuts = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
         found = [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         for i in np.flatnonzero(pc.match_substring_regex(texts, self.SEPARATORS).to_numpy(zero_copy_only=False)):
-            found[i] = self._whole([texts[int(i)].as_py()])[0]
+            found[i] = np.frombuffer(self._ids([texts[int(i)].as_py()])[0], "<u4")
         return found
 
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text, a slice of the column at a time; a null text has none."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        slices = np.cumsum(pc.binary_length(texts).to_numpy()) // self.SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(texts)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            part = texts.slice(a, b - a)
+            if self.by_word:
+                yield from self._encode_slice(part)
+            else:
+                yield from (np.frombuffer(ids, "<u4") for ids in self._ids(part.to_pylist()))
+
 
 def _write_part(batches: Iterable[pa.RecordBatch], tokenizer: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, writer, documents, total = None, None, [], 0
