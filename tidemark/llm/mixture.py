@@ -170,7 +170,8 @@ class Mixture:
             .withColumn("from", F.greatest(F.col("block") * b, F.col("start")) - F.col("start"))
             .withColumn("words", F.least((F.col("block") + 1) * b, end) - F.col("start") - F.col("from"))
         )
-        times = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times"))
+        # The optimizer takes slots for as small as the source list that they are made from.
+        times = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
         return (
             pieces.join(times, ["source_no", "block"])
             .groupBy("source_no", "start")
@@ -182,7 +183,7 @@ class Mixture:
 
     def report(self) -> DataFrame:
         """doc_id, size, source_size, target and taken (words in the mix, repeats counted) of every document."""
-        taken = self.taken().drop("runs")
+        taken = self.taken().drop("runs").hint("merge")
         return (
             self.placed()
             .join(taken, ["source_no", "start"], "left")
@@ -208,7 +209,7 @@ class Mixture:
         turns = F.sequence(F.lit(0), F.array_max(F.transform("runs", lambda r: r["times"])).cast("int") - 1)
         rows = (
             self.placed()
-            .join(self.taken(), ["source_no", "start"])
+            .join(self.taken().hint("merge"), ["source_no", "start"])
             .withColumn("turn", F.explode(turns))
             .withColumn("words", F.when(~whole, words))
             .withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
