@@ -46,20 +46,25 @@ def template_word(word: Column) -> Column:
     return F.when(word < "\u0004", F.substring(word, 1, 1)).otherwise(word)
 
 
-def window_hashes(words: Column) -> Column:
-    """Hashes of all windows of template words, one per start."""
-    hashes = F.transform(words, lambda w: F.xxhash64(template_word(w)))
-    return F.transform(
-        F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0))),
-        lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW_WORDS)]),
+def with_windows(rows: DataFrame) -> DataFrame:
+    """`rows` with `words` of `text`, tagged, and `windows`, the hash of the template words from each start on.
+
+    Each step is a column of its own: inside one expression, Spark would work
+    out the words anew for every window.
+    """
+    hashed = rows.withColumn("words", tagged_words(F.col("text"))).withColumn(
+        "_hashes", F.transform("words", lambda w: F.xxhash64(template_word(w)))
     )
+    starts = F.slice("_hashes", F.lit(1), F.greatest(F.size("_hashes") - (WINDOW_WORDS - 1), F.lit(0)))
+    windows = F.transform(
+        starts, lambda h, i: F.xxhash64(h, *[F.get("_hashes", i + k) for k in range(1, WINDOW_WORDS)])
+    )
+    return hashed.withColumn("windows", windows).drop("_hashes")
 
 
 def _windows_with_slots(rows: DataFrame, key: str) -> DataFrame:
     """key, window and the slot values in it, a row per place."""
-    placed = rows.withColumn("words", tagged_words(F.col("text"))).select(
-        key, "words", F.posexplode(window_hashes(F.col("words"))).alias("at", "window")
-    )
+    placed = with_windows(rows).select(key, "words", F.posexplode("windows").alias("at", "window"))
     inside = F.slice("words", F.col("at") + 1, F.lit(WINDOW_WORDS))
     return placed.select(key, "window", F.filter(inside, lambda w: w < "\u0004").alias("slots"))
 
@@ -79,9 +84,8 @@ def leaked_items(
     sizes = windows.groupBy("_item").agg(F.count("*").alias("item_windows"))
 
     found = (
-        documents.select(
-            "doc_id", F.explode(F.array_distinct(window_hashes(tagged_words(F.col("text"))))).alias("window")
-        )
+        with_windows(documents)
+        .select("doc_id", F.explode(F.array_distinct("windows")).alias("window"))
         .join(broadcast_if_small(windows), "window")
         .groupBy("doc_id", "_item")
         .agg(F.count_distinct("window").alias("windows"))
