@@ -20,9 +20,7 @@ from __future__ import annotations
 
 import os
 import posixpath
-import re
 import struct
-import unicodedata
 import uuid
 import zlib
 from array import array
@@ -110,24 +108,26 @@ class TokenFile:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer, each distinct part of a text once where the tokenizer allows it.
+    """Encodes texts with a tokenizer, each distinct word once where the tokenizer allows it.
 
     A tokenizer that drops white space gives a text the ids of its words one
-    after the other; one that also separates letters, digits and other signs
-    and ignores case does so for these pieces of a word. Both are tried out
-    first. Known words and pieces are kept, up to a limit.
+    after the other. One that also ignores case and separates letters from
+    other signs lets words be cut there, which leaves fewer distinct ones.
+    Both are tried out first. Known words are kept, up to a limit.
     """
 
-    MOST_KNOWN = 500_000
-    SLICE_BYTES = 4 * 1024 * 1024
+    MOST_KNOWN = 300_000
+    SLICE_BYTES = 2 * 1024 * 1024
     # Characters that the column splitter takes for white space and a tokenizer may not.
     SEPARATORS = "[\x1c-\x1f]"
-    PIECE = re.compile(r"[^\W\d_]+|\d+|(?:\W|_)+")
+    SIGNS = r"([^\p{L}\p{N}\s]+)"
+    # Texts with contractions, combining marks or special tokens keep their words as they are.
+    UNCUT = r"[\p{M}'\x1c-\x1f]|<\|"
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.known = tokenizer, {}
         self.by_word = self._same("x y\n\t z", ["x", "y", "z"])
-        self.by_piece = self.by_word and self._same("Xyz%,.41é-É", ["xyz", "%,.", "41", "é", "-", "é"])
+        self.by_sign = self.by_word and self._same("Xyz%,.41é-É", ["xyz", "%,.", "41é", "-", "é"])
 
     def _same(self, text: str, parts: list[str]) -> bool:
         whole, *each = self._ids([text, *parts])
@@ -137,31 +137,29 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _pieces(self, word: str) -> list[str]:
-        if not self.by_piece or "'" in word or "<" in word or not unicodedata.is_normalized("NFC", word):
-            return [word]
-        return self.PIECE.findall(word.lower() if word.isascii() else word)
-
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > self.MOST_KNOWN:
-            known.clear()
-        new = {w: self._pieces(w) for w in words if w not in known}
-        pieces = list({p for parts in new.values() for p in parts if p not in known})
-        known.update(zip(pieces, self._ids(pieces)))
-        known.update([(w, b"".join([known[p] for p in parts])) for w, parts in new.items()])
-        return [known[w] for w in words]
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._ids([words[i] for i in new])):
+            found[i] = ids
+        if len(self.known) < self.MOST_KNOWN:  # common words come early
+            self.known.update((words[i], found[i]) for i in new)
+        return found
+
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), self.SIGNS, r" \1 ")
+        return pc.if_else(pc.match_substring_regex(texts, self.UNCUT), texts, apart)
 
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
-        split = pc.utf8_split_whitespace(texts)
+        split = pc.utf8_split_whitespace(self._cut(texts) if self.by_sign else texts)
         words = split.flatten().dictionary_encode()
         ids = self._word_ids(words.dictionary.to_pylist())
-        sizes = np.array([len(b) // 4 for b in ids], dtype=np.int64)
+        sizes = np.array([len(b) // 4 for b in ids], dtype=np.int32)
         flat = np.frombuffer(b"".join(ids), "<u4")
         index = words.indices.to_numpy()
         lengths = sizes[index]
-        ends = np.cumsum(lengths)
-        origin = (np.cumsum(sizes) - sizes)[index]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        origin = (np.cumsum(sizes, dtype=np.int64) - sizes)[index]
         out = flat[np.repeat(origin - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
         cuts = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
         found = [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
