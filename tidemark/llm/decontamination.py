@@ -50,7 +50,8 @@ def with_windows(rows: DataFrame) -> DataFrame:
     """`rows` with `words` of `text`, tagged, and `windows`, the hash of the template words from each start on.
 
     Each step is a column of its own: inside one expression, Spark would work
-    out the words anew for every window.
+    out the words anew for every window. For the same reason these arrays are
+    exploded with the `outer` forms, which add no filter on their size.
     """
     hashed = rows.withColumn("words", tagged_words(F.col("text"))).withColumn(
         "_hashes", F.transform("words", lambda w: F.xxhash64(template_word(w)))
@@ -64,7 +65,7 @@ def with_windows(rows: DataFrame) -> DataFrame:
 
 def _windows_with_slots(rows: DataFrame, key: str) -> DataFrame:
     """key, window and the slot values in it, a row per place."""
-    placed = with_windows(rows).select(key, "words", F.posexplode("windows").alias("at", "window"))
+    placed = with_windows(rows).select(key, "words", F.posexplode_outer("windows").alias("at", "window"))
     inside = F.slice("words", F.col("at") + 1, F.lit(WINDOW_WORDS))
     return placed.select(key, "window", F.filter(inside, lambda w: w < "\u0004").alias("slots"))
 
@@ -85,7 +86,7 @@ def leaked_items(
 
     found = (
         with_windows(documents)
-        .select("doc_id", F.explode(F.array_distinct("windows")).alias("window"))
+        .select("doc_id", F.explode_outer(F.array_distinct("windows")).alias("window"))
         .join(broadcast_if_small(windows), "window")
         .groupBy("doc_id", "_item")
         .agg(F.count_distinct("window").alias("windows"))

@@ -102,7 +102,10 @@ class Mixture:
         shards: int = 64,
         seed: int = 17,
     ):
-        self.documents, self.block_words, self.shards, self.seed = documents, block_words, shards, seed
+        self.columns, self.block_words, self.shards, self.seed = documents.columns, block_words, shards, seed
+        # Packed, the columns that are only carried along cannot clash with those worked out here.
+        along = [c for c in documents.columns if c not in ("doc_id", "text", "source", "n_chars")]
+        self.documents = documents.select("doc_id", "text", "source", F.struct(F.lit(0), *along).alias("row"))
         spark = self.spark = documents.sparkSession
         ship_package(spark)
         # One row per source: a source list with weights is small by nature.
@@ -139,7 +142,6 @@ class Mixture:
     def placed(self) -> DataFrame:
         """Documents with source_no, source_size, target, size and `start`, their first word's position in the source."""
         buckets = 4 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        own = self.documents.columns
         sources = broadcast_if_small(self.sources.withColumnRenamed("source", "_source"))
         rows = (
             self.documents.withColumn("size", word_count(F.col("text")))
@@ -156,7 +158,7 @@ class Mixture:
         return (
             rows.join(offsets, ["source_no", "_bucket"])
             .withColumn("start", F.when(F.col("size") > 0, start))
-            .select(*own, *[c for c in ("source_no", "source_size", "target", "size", "start") if c not in own])
+            .select("doc_id", "text", "source", "row", "source_no", "source_size", "target", "size", "start")
         )
 
     def taken(self) -> DataFrame:
@@ -196,7 +198,6 @@ class Mixture:
         A document taken whole keeps its text as it is. `n_chars`, where
         present, follows the text.
         """
-        own = self.documents.columns
         words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
         turn_runs = F.filter("runs", lambda r: r["times"] > F.col("turn"))
         whole = F.aggregate(turn_runs, F.lit(0).cast("long"), lambda n, r: n + r["words"]) == F.col("size")
@@ -214,9 +215,8 @@ class Mixture:
             .withColumn("words", F.when(~whole, words))
             .withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
         )
-        if "n_chars" in own:
-            rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-        return rows.select(*own)
+        rebuilt = {c: F.col(c) for c in ("doc_id", "text", "source")} | {"n_chars": F.length("text").cast("long")}
+        return rows.select(*[(rebuilt[c] if c in rebuilt else F.col("row").getField(c)).alias(c) for c in self.columns])
 
 
 def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
