@@ -25,7 +25,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -117,6 +117,7 @@ class Encoder:
     """
 
     MOST_KNOWN = 300_000
+    BATCH_TEXTS = 4096
     SLICE_BYTES = 2 * 1024 * 1024
     # Characters that the column splitter takes for white space and a tokenizer may not.
     SEPARATORS = "[\x1c-\x1f]"
@@ -134,8 +135,11 @@ class Encoder:
         return whole == b"".join(each)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        found = []
+        for i in range(0, len(texts), self.BATCH_TEXTS):
+            batch = self.tokenizer.encode_batch_fast(texts[i : i + self.BATCH_TEXTS], add_special_tokens=False)
+            found += [array("I", e.ids).tobytes() for e in batch]
+        return found
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
@@ -180,6 +184,12 @@ class Encoder:
                 yield from (np.frombuffer(ids, "<u4") for ids in self._ids(part.to_pylist()))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder per Python worker, so that its known words serve all tasks."""
+    return Encoder(Tokenizer.from_str(tokenizer))
+
+
 def _write_part(batches: Iterable[pa.RecordBatch], tokenizer: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, writer, documents, total = None, None, [], 0
     part = TaskContext.get().partitionId()
@@ -192,7 +202,7 @@ def _write_part(batches: Iterable[pa.RecordBatch], tokenizer: str, folder: str,
             system, name = FileSystem.from_uri(path)
             system.create_dir(posixpath.dirname(name), recursive=True)
             writer = FrameWriter(system.open_output_stream(name, compression=None))
-            encoder = Encoder(Tokenizer.from_str(tokenizer))
+            encoder = _encoder(tokenizer)
         doc_ids = batch.column("doc_id")
         entries = np.zeros(len(doc_ids), DOC_ENTRY)
         entries["doc_id"], entries["known"] = pc.fill_null(doc_ids, 0).to_numpy(), doc_ids.is_valid().to_numpy(False)
