@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.rows import D, catalog, line, registers
-from tidemark.plans.intake import load_lines, merge_files, parse_dates, quarantine, split_lines, to_parquet
+from tidemark.plans.intake import load_lines, merge_files, parse_dates, quarantine, read_split, split_lines, to_parquet
 from tidemark.session import new_run_folder
 from tidemark.sources.generate import generate_journal
 from tidemark.sources.journal import read_journal, write_journal
@@ -69,6 +69,22 @@ def test_split_counts_add_up(spark):
     assert result["bad"] == sum(r is not None for r in EXPECTED_REASON)
 
 
+def test_only_one_whole_object_counts_as_json(spark):
+    """Made-up lines with something after or around the object."""
+    texts = ['{"id":1}{"id":2}', '{"id":3} junk}', '{"id":4}}', '{"id":5},{"id":6}', '{"id":7}] }', '{"id":8},1', ' {"id":9} ']
+    rows = [(D(2024, 3, 1), "f", i, T0, t) for i, t in enumerate(texts)]
+    bad = quarantine(spark.createDataFrame(rows, LINES_DDL)).collect()
+    assert {r["line_no"]: r["reason"] for r in bad} == {i: "not_json" for i in range(6)}
+
+
+def test_split_without_bad_lines_or_without_lines(spark):
+    lines = raw_lines(spark).where("line_no = 1")
+    for rows, good in ((lines, 1), (lines.limit(0), 0)):
+        root = new_run_folder(spark, "test-split-few")
+        assert split_lines(rows, root) == {"lines": good, "good": good, "bad": 0}
+        assert read_split(spark, root, "bad").count() == 0 and read_split(spark, root, "good").count() == good
+
+
 def test_parse_date_is_strict(spark):
     texts = ["2024-03-05", "2024-02-30", "05/03/2024", "2024/03/05", "20240305", "2024-03-05T10:00:00", "2024-3-5"]
     rows = [(D(2024, 3, 1), "f", i, T0, f'{{"id": 1, "start_date": "{t}"}}') for i, t in enumerate(texts)]
@@ -122,6 +138,11 @@ def test_merging_a_file_again_changes_nothing(spark):
     assert len(key) == 3
 
 
+def test_generator_draws_all_ids_about_equally_often(spark):
+    drawn = generate_journal(spark, catalog(spark), seed=3, days=400, k=10, m=25).groupBy("id").count().collect()
+    assert len(drawn) == 25 and all(110 < r["count"] < 210 for r in drawn)
+
+
 def test_generator_laws_and_partition_independence(spark):
     cat = catalog(spark)
     a = generate_journal(spark, cat, seed=5, start=D(2024, 3, 1), days=4, k=40, m=90)

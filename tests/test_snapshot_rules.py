@@ -16,6 +16,7 @@ from tidemark.plans.snapshot import (
 )
 from tidemark.session import new_run_folder
 from tidemark.sources.catalog import CatalogRejected, publish_catalog, read_catalog
+from tidemark.sources.journal import read_journal, write_journal
 from tidemark.sources.snapshots import SnapshotStore
 
 
@@ -209,3 +210,46 @@ def test_column_order_of_a_published_snapshot_does_not_matter(spark):
     back = store.read(D(2024, 3, 1))
     assert back.columns[:3] == ["id", "active", "subscription"]
     assert table_diff(back, snap).count() == 0
+
+
+def test_snapshots_from_a_json_journal_and_a_plain_catalog_folder(spark):
+    """A journal in day folders has neither arrival times nor line numbers."""
+    days = [[line(1, D(2024, 3, 1)), line(2, D(2024, 3, 1), "Gone")], [line(1, D(2024, 3, 2), "Movies"), line(3, D(2024, 3, 2))]]
+    root, plans = new_run_folder(spark, "test-json"), new_run_folder(spark, "test-plain-catalog")
+    catalog(spark).write.parquet(plans)
+    store = SnapshotStore(spark, new_run_folder(spark, "test-json-store"))
+    for rows in days:
+        write_journal(registers(spark, rows), root)
+        refresh(store, read_journal(spark, root), read_catalog(spark, plans))
+    expected = full_snapshot(registers(spark, sum(days, [])), catalog(spark))
+    assert table_diff(store.read(D(2024, 3, 2)), expected).count() == 0
+
+
+def test_a_replacement_stopped_half_way_leaves_a_complete_snapshot(spark, monkeypatch):
+    day = D(2024, 3, 1)
+    store = SnapshotStore(spark, new_run_folder(spark, "test-replace"))
+    snapshot = full_snapshot(registers(spark, [line(1, day)]), catalog(spark))
+    store.publish(snapshot, day)
+    rename, steps = store.files.rename, []
+
+    def stop_before_the_last(src, dst):
+        steps.append(dst)
+        if len(steps) == 3:
+            raise InterruptedError
+        rename(src, dst)
+
+    monkeypatch.setattr(store.files, "rename", stop_before_the_last)
+    with pytest.raises(InterruptedError):
+        store.publish(snapshot.unionByName(snapshot), day, replace=True)
+    again = SnapshotStore(spark, store.root)
+    assert again.mark() == day and again.read(day).count() == 2
+
+
+def test_earlier_snapshots_are_read_in_place(spark):
+    cat = catalog(spark)
+    earlier = full_snapshot(registers(spark, [line(1, D(2024, 3, 1)), line(2, D(2024, 3, 1))]), cat)
+    store = SnapshotStore(spark, new_run_folder(spark, "test-earlier"), earlier)
+    result = refresh(store, registers(spark, [line(2, D(2024, 3, 2), "Movies")]), cat)
+    assert result["outcome"] == "incremental" and result["rows_written"] == 2
+    assert store.files.list_dirs(store.root) == ["_staging", "date=2024-03-02"]
+    assert store.history().count() == 4

@@ -70,10 +70,24 @@ def test_day_counts_and_dedup_survive_restart(spark):
     assert got == want
     run2 = new_run_folder(spark, "test-stream-dedup")
     df = two_waves(spark, lambda src: jobs.dedup_stream(src, f"{run2}/out", f"{run2}/ck"))
-    out = jobs.read_log(spark, f"{run2}/out", df.schema).drop("epoch")
+    out = jobs.read_deduplicated(spark, f"{run2}/out", df.schema)
     assert table_diff(out, df.distinct()).count() == 0
 
 
+def test_dedup_keeps_lines_that_arrive_long_after_the_newest(spark):
+    """The second wave is weeks older than the first and repeats one of its lines."""
+    run, landing = new_run_folder(spark, "test-dedup-late"), new_run_folder(spark, "test-landing-late")
+    first = [line(1, D(2024, 3, 20)), line(2, D(2024, 3, 20), line_no=2)]
+    second = [line(3, D(2024, 3, 3)), line(3, D(2024, 3, 3)), first[0]]
+    schema = T.StructType.fromDDL(REGISTERS_DDL)
+    for wave, rows in enumerate([first, second]):
+        land(spark, registers(spark, rows), landing, wave)
+        for _ in range(2):  # the second start finds nothing new
+            jobs.dedup_stream(jobs.journal_stream(spark, landing, schema, 1), f"{run}/out", f"{run}/ck")
+    out = jobs.read_deduplicated(spark, f"{run}/out", schema).collect()
+    assert sorted(r["id"] for r in out) == [1, 2, 3]
+
+
 def test_change_feed_classifies_in_arrival_order(spark):
     run = new_run_folder(spark, "test-stream-feed")
     cat = catalog(spark)

@@ -1,16 +1,13 @@
 """Column expressions: canonical map text, strict dates, name keys, row images."""
 
 from tidemark.functions.maps import canonical_map_json, map_text
-from tidemark.functions.dates import format_date, parse_iso_date, date_series
-from tidemark.functions.rows import null_safe_equal_all, row_image_key, render_text
+from tidemark.functions.dates import parse_iso_date
+from tidemark.functions.rows import row_image_key, render_text
 
 __all__ = [
     "canonical_map_json",
     "map_text",
-    "format_date",
     "parse_iso_date",
-    "date_series",
-    "null_safe_equal_all",
     "row_image_key",
     "render_text",
 ]

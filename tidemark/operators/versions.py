@@ -75,9 +75,18 @@ def daily_versions(journal: DataFrame, extra_keys: list[str] | None = None) -> D
     return newest_per_key(journal, keys, newest_first(["loaded_at", "line_no"]))
 
 
+def version_order(journal: DataFrame) -> list[str]:
+    """The columns that order versions, as far as the journal has them.
+
+    A journal read from day folders knows neither arrival times nor line
+    numbers; which of a customer's lines of one day counts is then open.
+    """
+    return [c for c in VERSION_ORDER if c in journal.columns]
+
+
 def latest_rows(journal: DataFrame) -> DataFrame:
     """One row per id: later date, then later arrival, then later line wins."""
-    return newest_per_key(journal, ["id"], newest_first(VERSION_ORDER))
+    return newest_per_key(journal, ["id"], newest_first(version_order(journal)))
 
 
 def with_validity(versions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.maps import canonical_map_json
@@ -46,42 +46,47 @@ def good_rows(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*JOURNAL_FIELDS, "date", "loaded_at", "file_name", "line_no")
 
 
-def split_lines(lines: DataFrame, root: str) -> dict[str, object]:
+def split_lines(lines: DataFrame, root: str) -> dict[str, int]:
     """Write typed good lines and quarantined bad lines in one pass.
 
     Every line is parsed once and written to `root`, partitioned by
-    `outcome` and journal date: `<root>/outcome=good` is the typed journal
-    table, `<root>/outcome=bad` the quarantine with the raw line and its
-    reason. Returns both paths and the counts; raises if good plus bad does
-    not equal the lines read.
+    `outcome` and journal date: the good lines are the typed journal table,
+    the bad ones the quarantine with the raw line and its reason; `read_split`
+    reads either. Returns the counts; raises if good plus bad does not equal
+    the lines read.
     """
-    spark = lines.sparkSession
     parsed = raw.with_parsed_fields(lines)
     bad = F.col("reason").isNotNull()
+    written = Observation()
     (
         parsed.select(
             *JOURNAL_FIELDS, "date", "loaded_at", "file_name", "line_no",
             F.when(bad, F.col("line")).alias("line"), "reason",
             F.when(bad, F.lit("bad")).otherwise(F.lit("good")).alias("outcome"),
         )
+        # Few files per outcome and day; adaptive execution splits large days.
+        .hint("rebalance", "outcome", "date")
+        .observe(written, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("outcome") == "bad").alias("bad"))
         .write.mode("errorifexists")
         .partitionBy("outcome", "date")
         .parquet(root)
     )
-    files = Files(spark, root)
-    counts = {}
-    for outcome in ("good", "bad"):
-        path = f"{root}/outcome={outcome}"
-        counts[outcome] = spark.read.parquet(path).count() if files.exists(path) else 0
     read = lines.count()
-    if counts["good"] + counts["bad"] != read:
-        raise AssertionError(f"intake lost lines: {counts} against {read} read")
-    return {
-        "journal": f"{root}/outcome=good",
-        "quarantine": f"{root}/outcome=bad",
-        "lines": read,
-        **counts,
-    }
+    if written.get["lines"] != read:
+        raise AssertionError(f"intake lost lines: {written.get['lines']} written of {read}")
+    return {"lines": read, "good": read - written.get["bad"], "bad": written.get["bad"]}
+
+
+SPLIT_SCHEMA = (
+    "id long, active boolean, subscription string, customer_first_name string, customer_last_name string, cost long, "
+    "start_date date, end_date date, loaded_at timestamp, file_name string, line_no long, line string, reason string, "
+    "outcome string, date date"
+)
+
+
+def read_split(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+    """Lines of one outcome (`good` or `bad`) that `split_lines` wrote; there may be none."""
+    return spark.read.schema(SPLIT_SCHEMA).parquet(root).where(F.col("outcome") == outcome)
 
 
 def to_parquet(lines: DataFrame, root: str) -> None:
@@ -176,15 +181,16 @@ def journal_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def journal_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split raw lines into a typed journal and a quarantine; return the quarantine."""
-    result = split_lines(Tables(spark, tables_dir).register_lines(), new_run_folder(spark, "intake"))
-    return spark.read.parquet(result["quarantine"]).select("date", "file_name", "line_no", "line", "reason")
+    root = new_run_folder(spark, "intake")
+    split_lines(Tables(spark, tables_dir).register_lines(), root)
+    return read_split(spark, root, "bad").select("date", "file_name", "line_no", "line", "reason")
 
 
 def journal_to_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines into a typed, date-partitioned Parquet journal; read it back."""
     root = new_run_folder(spark, "journal-parquet")
     to_parquet(Tables(spark, tables_dir).register_lines(), root)
-    return spark.read.parquet(root).select(
+    return spark.read.schema(SPLIT_SCHEMA).parquet(root).select(
         *JOURNAL_FIELDS, "date", "loaded_at", "file_name", "line_no"
     )
 

@@ -11,7 +11,8 @@ Rules shared by every job here:
   matches. Validity is decided before the newest row is picked, so a newer
   row with an unknown plan is ignored and an older valid row survives.
 - Newest: later `date`, then later `loaded_at`, then larger `line_no`.
-  Rows equal on all three are copies.
+  Rows equal on all three are copies. A journal without arrival times or line
+  numbers is ordered by what it has; ties are then open.
 - A null id is one key.
 - Snapshot label: the greatest journal date, valid or not.
 """
@@ -29,9 +30,10 @@ from tidemark.operators.versions import (
     latest_rows,
     plan_catalog,
     valid_rows,
+    version_order,
 )
-from tidemark.schemas import JOURNAL_FIELDS, SNAPSHOT_FIELDS, VERSION_ORDER
-from tidemark.session import broadcast_if_small, scalar
+from tidemark.schemas import JOURNAL_FIELDS, SNAPSHOT_FIELDS
+from tidemark.session import broadcast_if_small, new_run_folder, scalar
 from tidemark.sources.snapshots import SnapshotStore
 from tidemark.sources.tables import Tables
 
@@ -54,8 +56,9 @@ def build_state(journal: DataFrame, catalog: DataFrame) -> DataFrame:
     shuffle.
     """
     cat = plan_catalog(catalog)
-    winners = latest_rows(valid_rows(journal.select(*JOURNAL_FIELDS, *VERSION_ORDER), cat))
-    return enrich(winners, cat).select(*SNAPSHOT_FIELDS, *VERSION_ORDER)
+    order = version_order(journal)
+    winners = latest_rows(valid_rows(journal.select(*JOURNAL_FIELDS, *order), cat))
+    return enrich(winners, cat).select(*SNAPSHOT_FIELDS, *order)
 
 
 def full_snapshot(journal: DataFrame, catalog: DataFrame, label=None) -> DataFrame:
@@ -185,18 +188,8 @@ def refresh_result_frame(spark: SparkSession, result: dict) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _store_with_history(spark: SparkSession, tables: Tables, purpose: str) -> SnapshotStore:
-    from tidemark.session import new_run_folder
-
-    store = SnapshotStore(spark, new_run_folder(spark, purpose))
-    store.import_history(tables.snapshots())
-    return store
-
-
 def snapshot_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the first snapshot from the whole journal, publish it, read it back."""
-    from tidemark.session import new_run_folder
-
     t = Tables(spark, tables_dir)
     journal = t.registers()
     label = journal_mark(journal)
@@ -208,11 +201,11 @@ def snapshot_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the journal days after the newest stored snapshot and publish.
 
-    The stored snapshots are adopted into a fresh store; the new partition is
-    added beside them and the older ones stay untouched.
+    The stored snapshots are read where they are; only the new partition is
+    written.
     """
     t = Tables(spark, tables_dir)
-    store = _store_with_history(spark, t, "snapshot-incremental")
+    store = SnapshotStore(spark, new_run_folder(spark, "snapshot-incremental"), t.snapshots())
     mark = store.mark()
     journal = t.registers()
     label = journal_mark(journal)
@@ -224,7 +217,7 @@ def snapshot_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh entry point once on a store holding the stored snapshots."""
     t = Tables(spark, tables_dir)
-    store = _store_with_history(spark, t, "snapshot-refresh")
+    store = SnapshotStore(spark, new_run_folder(spark, "snapshot-refresh"), t.snapshots())
     return refresh_result_frame(spark, refresh(store, t.registers(), t.subscriptions()))
 
 

@@ -20,7 +20,7 @@ from tidemark.operators import compare
 from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import plan_catalog
 from tidemark.schemas import JOURNAL_FIELDS, SNAPSHOT_FIELDS
-from tidemark.session import scalar
+from tidemark.session import broadcast_if_small, scalar
 from tidemark.sources.tables import Tables
 
 PREVIOUS = dt.date(2024, 3, 31)
@@ -507,7 +507,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     dates = snapshots.select("date").distinct()
     # One row per stored date: a global window over a calendar-sized table.
     pairs = dates.select(F.col("date").alias("previous"), F.lead("date").over(Window.orderBy("date")).alias("current"))
-    pairs = pairs.where(F.col("current").isNotNull())
+    pairs = broadcast_if_small(pairs.where(F.col("current").isNotNull()))
     cols = [c for c in SNAPSHOT_FIELDS if c != "id"]
     image = [canonical_map_json(c).alias(c) if c == "extras" else F.col(c) for c in cols]
     left = snapshots.join(pairs, snapshots.date == pairs.previous).select(

@@ -8,7 +8,10 @@ shared storage. Nothing is ever written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +57,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark `df` for broadcast only after checking that it is small.
 
     The optimizer's size estimate decides first (for a scan it is the size
-    of the files); when it is unknown or above the byte limit, at most
-    `max_rows + 1` rows are counted, so the check stays cheap even when the
-    table is unexpectedly large. A large table is returned unmarked and the
+    of the files); when it is unknown or above the byte limit, the rows are
+    counted, each task its own. A large table is returned unmarked and the
     join falls back to a shuffle (where adaptive execution can still split
     skewed keys).
     """
     if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
         return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -102,9 +104,24 @@ class Files:
             if status.isDirectory()
         )
 
+    def has_files(self, path: str) -> bool:
+        """Whether a folder holds visible files itself."""
+        return self.exists(path) and any(
+            status.isFile() and not status.getPath().getName().startswith(("_", "."))
+            for status in self._fs.listStatus(self._path(path))
+        )
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def write(self, path: str, data: bytes) -> None:
+        """Create the file `path`, which must not exist, with `data`."""
+        out = self._fs.create(self._path(path), False)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+
     def rename(self, src: str, dst: str) -> None:
         """Move `src` to `dst`; `dst` must not exist (no nesting, no merge)."""
         if self.exists(dst):
@@ -119,31 +136,21 @@ class Files:
 def ship_package(spark: SparkSession) -> None:
     """Make `tidemark` importable by Python workers, once per session.
 
-    Jobs with pandas UDFs or stateful pandas functions run tidemark code on
-    executors. Deployments normally ship it with `--py-files`; when the
-    session has no copy yet and the shared folder is a file system path, the
-    package is zipped there and added with `addPyFile`.
+    Jobs with Python functions run tidemark code on executors. Deployments
+    normally ship it with `--py-files`; here the package is zipped into the
+    shared folder, on whatever file system that is, and added from there.
     """
-    import os
-    import zipfile
-
-    import tidemark
-
     if spark.conf.get("spark.tidemark.pyfiles", None):
         return
-    root = shared_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(tidemark.__file__))
-    target_dir = os.path.join(local, "tidemark", f"pyfiles-{uuid.uuid4().hex[:12]}")
-    os.makedirs(target_dir)
-    archive = os.path.join(target_dir, "tidemark.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, names in os.walk(pkg_dir):
+    package = os.path.dirname(os.path.abspath(__file__))
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for folder, _, names in os.walk(package):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("spark.tidemark.pyfiles", archive)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    path = f"{new_run_folder(spark, 'pyfiles')}/tidemark.zip"
+    Files(spark, path).write(path, packed.getvalue())
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set("spark.tidemark.pyfiles", path)

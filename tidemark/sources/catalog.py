@@ -49,11 +49,13 @@ def _versions(files: Files, root: str) -> list[str]:
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The newest published catalog version."""
+    """The newest published catalog version, or a catalog kept as one plain Parquet folder."""
     files = Files(spark, root)
     versions = _versions(files, root)
     if not versions:
-        raise FileNotFoundError(f"no catalog published under {root}")
+        if not files.has_files(root):
+            raise FileNotFoundError(f"no catalog published under {root}")
+        return spark.read.schema(CATALOG_SCHEMA).parquet(root)
     return spark.read.schema(CATALOG_SCHEMA).parquet(f"{root}/{versions[-1]}")
 
 

@@ -5,10 +5,9 @@ For each of N days the generator draws exactly k distinct customer ids from
 (seed, day, id) through salted 64-bit hashes, so the rows do not depend on
 the number of tasks or partitions, and no per-row Python runs.
 
-Distinct ids without a per-day sort: the id range is cut into k strata of
-near-equal size and one id is drawn uniformly inside each stratum. That gives
-exactly k distinct ids per day from O(N * k) generated rows, however large m
-is.
+The ids of a day are those with the k smallest hashes of (seed, day, id), so
+every set of k ids is equally likely. Each task keeps only its own k smallest
+per day before anything is exchanged.
 """
 
 from __future__ import annotations
@@ -38,6 +37,12 @@ def _pick(values: list[str], h: Column) -> Column:
     return F.element_at(arr, (h % F.lit(len(values)) + 1).cast("int"))
 
 
+def smallest_hashes(pairs: DataFrame, day: str, seed: int, k: int) -> DataFrame:
+    """Of the distinct pairs (`day`, id), the k per day whose hash with the seed is smallest: a uniform draw."""
+    order = Window.partitionBy(day).orderBy(_hash(seed, "draw", F.col(day), F.col("id")), "id")
+    return pairs.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).drop("_place")
+
+
 def generate_journal(
     spark: SparkSession,
     catalog: DataFrame,
@@ -62,14 +67,10 @@ def generate_journal(
     n_plans = plans.count()
     if n_plans == 0:
         raise ValueError("the catalog has no plans to draw from")
-    n = F.lit(m)
-    stratum = F.col("_s")
-    lo = F.floor(stratum * n / F.lit(k)) + 1
-    hi = F.floor((stratum + 1) * n / F.lit(k))
-    rows = spark.range(0, days * k).select(
-        (F.col("id") / F.lit(k)).cast("long").alias("_day"), (F.col("id") % F.lit(k)).alias("_s")
+    numbers = spark.range(0, days * m)
+    rows = smallest_hashes(
+        numbers.select(F.expr(f"id div {m}").alias("_day"), (F.col("id") % m + 1).alias("id")), "_day", seed, k
     )
-    rows = rows.withColumn("id", (lo + _hash(seed, "id", "_day", "_s") % (hi - lo + 1)).cast("long"))
     day = F.date_add(F.lit(start), F.col("_day").cast("int"))
     key = [F.col("_day"), F.col("id")]
     generated = rows.select(

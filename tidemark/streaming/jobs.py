@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -87,15 +87,35 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def dedup_stream(source: DataFrame, out: str, checkpoint: str, delay: str = "2 days") -> None:
+def arrival_day() -> Column:
+    """The UTC day on which a line arrived."""
+    return F.expr("date_from_unix_date(cast(floor(unix_micros(loaded_at) / 86400000000) as int))")
+
+
+def dedup_stream(source: DataFrame, out: str, checkpoint: str) -> None:
     """Pass one copy of each journal line; later copies are dropped.
 
-    Copies agree on (date, loaded_at, line_no). The watermark on the arrival
-    time bounds the dedup state: a copy arrives with its file, so state older
-    than `delay` behind the newest arrival is no longer needed.
+    Copies agree on (date, loaded_at, line_no), and so on the arrival day by
+    which the log is partitioned. Each batch is compared with the published
+    lines of its own arrival days, however long ago those were, so a late
+    line is never taken for a repeat and no state has to expire.
     """
-    deduped = source.withWatermark("loaded_at", delay).dropDuplicates(VERSION_ORDER)
-    run_until_caught_up(deduped.writeStream.foreachBatch(epoch_publisher(out, _parquet)), checkpoint)
+    spark = source.sparkSession
+    schema = T.StructType(source.schema.fields + [T.StructField("arrival_day", T.DateType())])
+
+    def write(batch: DataFrame, path: str) -> None:
+        rows = batch.withColumn("arrival_day", arrival_day()).dropDuplicates(VERSION_ORDER)
+        days = [r[0] for r in batch.select(arrival_day()).distinct().collect()]
+        known = read_log(spark, out, schema).where(F.col("arrival_day").isin(days)).select(*VERSION_ORDER)
+        rows.join(known, VERSION_ORDER, "left_anti").write.partitionBy("arrival_day").parquet(path)
+
+    run_until_caught_up(source.writeStream.foreachBatch(epoch_publisher(out, write)), checkpoint)
+
+
+def read_deduplicated(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The lines passed by `dedup_stream`; `schema` is that of its source."""
+    schema = T.StructType(schema.fields + [T.StructField("arrival_day", T.DateType())])
+    return read_log(spark, out, schema).drop("epoch", "arrival_day")
 
 
 def day_counts_stream(source: DataFrame, out: str, checkpoint: str) -> None:
