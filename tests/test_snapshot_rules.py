@@ -7,12 +7,14 @@ import pytest
 from tests.rows import D, catalog, line, registers
 from tidemark.functions.maps import canonical_map_json
 from tidemark.operators.compare import table_diff
+from tidemark.plans import history
 from tidemark.plans.snapshot import (
     as_text,
     full_snapshot,
     incremental_snapshot,
     refresh,
     state_as_of,
+    upsert,
 )
 from tidemark.session import new_run_folder
 from tidemark.sources.catalog import CatalogRejected, publish_catalog, read_catalog
@@ -253,3 +255,13 @@ def test_earlier_snapshots_are_read_in_place(spark):
     assert result["outcome"] == "incremental" and result["rows_written"] == 2
     assert store.files.list_dirs(store.root) == ["_staging", "date=2024-03-02"]
     assert store.history().count() == 4
+
+
+def test_consistency_check_notices_a_wrong_upsert(spark, monkeypatch):
+    rows = [line(c, D(2024, 3, d), ["Basic", "Movies", "Gone"][((c or 0) + d) % 3]) for c in (1, 2, 3, None) for d in range(1, 6, c or 2)]
+    journal, cat = registers(spark, rows), catalog(spark)
+    checked = history.refresh_consistency_check(journal, cat).collect()
+    assert len(checked) == 4
+    assert all(r["mismatched_ids"] == 0 and r["rows_incremental"] == r["rows_full"] for r in checked)
+    monkeypatch.setattr(history, "upsert", lambda base, winners, keys: upsert(base, winners.limit(1), keys))
+    assert any(r["mismatched_ids"] for r in history.refresh_consistency_check(journal, cat).collect())

@@ -31,7 +31,7 @@ from tidemark.operators.versions import (
     valid_rows,
     with_validity,
 )
-from tidemark.plans.snapshot import as_text, build_state, full_snapshot, incremental_snapshot, journal_mark
+from tidemark.plans.snapshot import as_text, build_state, full_snapshot, incremental_snapshot, journal_mark, upsert
 from tidemark.schemas import JOURNAL_FIELDS, PAYLOAD_FIELDS, SNAPSHOT_FIELDS, VERSION_ORDER
 from tidemark.session import broadcast_if_small, new_run_folder, scalar
 from tidemark.sources.snapshots import SnapshotStore
@@ -373,83 +373,78 @@ def refresh_consistency_check(registers: DataFrame, catalog: DataFrame) -> DataF
     """For every cut day but the last: does upserting the later days onto the
     state as of the cut give the full rebuild?
 
-    Per customer, versions v1..vn split the cut days into intervals: before
-    v1 the base is empty and the increment's winner is the newest of
-    v1..vn; on [d_i, d_i+1) the base is v_i and the winner is the newest of
-    v_i+1..vn (none for the last interval, which keeps the base). The
-    incremental result is computed per interval from those suffix maxima and
-    compared with the full build's row. Interval ends are journal days, so
-    each interval adds +1 (and +1 if it differs) at its start and takes them
-    back at its end; a running sum over the cut days gives the per-cut
-    counts without expanding customers by days.
+    A customer's versions v1..vn split the cut days into intervals in which
+    both inputs of the upsert stay the same: the stored row (none before v1,
+    then the last version so far) and the newest later row, if any. All
+    intervals go through the snapshot job's own `upsert` at once, with the
+    interval's start as a further key, and are compared with the rows of the
+    full build. An interval counts from its start to its end, so running
+    sums over the days give the counts per cut day.
     """
     cat = plan_catalog(catalog)
-    days = journal_days(registers)
-    cuts = days[:-1]
+    cuts = journal_days(registers)[:-1]
     spark = registers.sparkSession
     if not cuts:
         return spark.createDataFrame(
             [], "cut_date date, rows_full bigint, rows_incremental bigint, mismatched_ids bigint"
         )
-    v = enrich(valid_versions(registers, cat), cat)
-    image = F.struct(*VERSION_ORDER, *[c for c in JOURNAL_FIELDS], "numberOfChannels", canonical_map_json("extras").alias("extras"))
+    row = [canonical_map_json(c).alias(c) if c == "extras" else F.col(c) for c in SNAPSHOT_FIELDS]
+    image = F.struct(*VERSION_ORDER, *row)
     ordered = Window.partitionBy("id").orderBy("date")
-    # Suffix maxima as growing frames over the reversed order, which Spark
-    # evaluates incrementally (a frame ending at UNBOUNDED FOLLOWING would be
-    # recomputed for every row).
-    reversed_ = Window.partitionBy("id").orderBy(F.col("date").desc())
-    whole = Window.partitionBy("id")
-    v = v.select(
-        "id",
-        "date",
-        F.lead("date").over(ordered).alias("_next"),
-        F.row_number().over(ordered).alias("_n"),
-        image.alias("_own"),
-        F.max(image).over(reversed_.rowsBetween(Window.unboundedPreceding, -1)).alias("_after_next"),
-        F.max(image).over(reversed_.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_after_own"),
-        F.max(image).over(whole).alias("_full"),
-    )
-
-    def payload(col):
-        return F.struct(*[F.col(f"{col}.{c}") for c in JOURNAL_FIELDS + ["numberOfChannels", "extras"]])
-
-    def differs(inc):
-        return ~payload(inc).eqNullSafe(payload("_full"))
-
-    during = v.select(
+    # The newest later row as a growing frame over the reversed order, which
+    # Spark evaluates incrementally.
+    later = Window.partitionBy("id").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    versions = enrich(valid_versions(registers, cat), cat).select(
         "id",
         F.col("date").alias("valid_from"),
-        F.col("_next").alias("valid_to"),
-        F.coalesce("_after_next", "_own").alias("_inc"),
-        "_full",
+        F.lead("date").over(ordered).alias("valid_to"),
+        (F.row_number().over(ordered) == 1).alias("_first"),
+        image.alias("stored"),
+        F.max(image).over(later).alias("newer"),
     )
-    before = v.where(F.col("_n") == 1).select(
+    before = versions.where(F.col("_first") & (F.col("valid_from") > F.lit(cuts[0]))).select(
         "id",
         F.lit(cuts[0]).alias("valid_from"),
-        F.col("date").alias("valid_to"),
-        F.col("_after_own").alias("_inc"),
-        "_full",
-    )
-    intervals = during.unionByName(before).withColumn("_bad", differs("_inc").cast("long"))
-    starts = intervals.select(F.col("valid_from").alias("cut_date"), F.lit(1).alias("_n"), "_bad")
-    ends = intervals.where(F.col("valid_to").isNotNull()).select(
-        F.col("valid_to").alias("cut_date"), F.lit(-1).alias("_n"), (-F.col("_bad")).alias("_bad")
-    )
-    deltas = starts.unionByName(ends).groupBy("cut_date").agg(F.sum("_n").alias("_dn"), F.sum("_bad").alias("_db"))
-    rows_full = full_snapshot(registers, catalog).count()
-    cut_table = spark.createDataFrame([(c,) for c in cuts], "cut_date date")
+        F.col("valid_from").alias("valid_to"),
+        F.lit(None).cast(versions.schema["stored"].dataType).alias("stored"),
+        F.greatest("stored", "newer").alias("newer"),
+    )
+    intervals = versions.drop("_first").unionByName(before).checkpoint()
+    updated = upsert(
+        intervals.where("stored is not null").select("valid_from", "stored.*"),
+        intervals.where("newer is not null").select("valid_from", "newer.*"),
+        ("valid_from", "id"),
+    )
+    full = full_snapshot(registers, catalog).select(F.struct(*row).alias("full")).checkpoint()
+    compared = (
+        intervals.select("id", "valid_from", "valid_to")
+        .join(
+            updated.select(F.col("valid_from").alias("_from"), F.struct(*SNAPSHOT_FIELDS).alias("updated")),
+            (F.col("valid_from") == F.col("_from")) & F.col("id").eqNullSafe(F.col("updated.id")),
+            "left",
+        )
+        .join(full, F.col("id").eqNullSafe(F.col("full.id")), "left")
+        .select(
+            "valid_from",
+            "valid_to",
+            F.col("updated").isNotNull().cast("long").alias("_rows"),
+            (~F.col("updated").eqNullSafe(F.col("full"))).cast("long").alias("_bad"),
+        )
+    )
+    starts = compared.select(F.col("valid_from").alias("cut_date"), "_rows", "_bad")
+    ends = compared.where("valid_to is not null").select("valid_to", -F.col("_rows"), -F.col("_bad"))
+    deltas = starts.union(ends).groupBy("cut_date").agg(F.sum("_rows").alias("_rows"), F.sum("_bad").alias("_bad"))
     # One row per cut day: a global running sum over a calendar-sized table.
     running = Window.orderBy("cut_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_cut = cut_table.join(deltas, "cut_date", "left").select(
-        "cut_date",
-        F.sum(F.coalesce("_dn", F.lit(0))).over(running).alias("rows_incremental"),
-        F.sum(F.coalesce("_db", F.lit(0))).over(running).alias("_bad"),
-    )
-    return per_cut.select(
-        "cut_date",
-        F.lit(rows_full).cast("long").alias("rows_full"),
-        F.col("rows_incremental").cast("long"),
-        (F.col("_bad") + F.abs(F.lit(rows_full) - F.col("rows_incremental"))).cast("long").alias("mismatched_ids"),
+    return (
+        spark.createDataFrame([(c,) for c in cuts], "cut_date date")
+        .join(deltas, "cut_date", "left")
+        .select(
+            "cut_date",
+            F.lit(full.count()).alias("rows_full"),
+            F.sum(F.coalesce("_rows", F.lit(0))).over(running).cast("long").alias("rows_incremental"),
+            F.sum(F.coalesce("_bad", F.lit(0))).over(running).cast("long").alias("mismatched_ids"),
+        )
     )
 
 

@@ -82,21 +82,20 @@ def increment_winners(journal: DataFrame, catalog: DataFrame, mark: dt.date) ->
     return build_state(journal.where(F.col("date") > F.lit(mark)), catalog)
 
 
-def upsert(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace base rows of ids that have a winner, insert new ids, keep the rest.
+def upsert(base: DataFrame, winners: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Replace base rows of keys that have a winner, insert new keys, keep the rest.
 
-    `winners` is one row per id and is normally a small fraction of the
+    `winners` is one row per key and is normally a small fraction of the
     state, so it is checkpointed (which cuts its lineage and gives an exact
     size) and broadcast to an anti join when small: the large base is then
     scanned once and never shuffled. A large increment falls back to a
-    shuffled anti join. Ids match null-safely, so a null id is one key.
+    shuffled anti join. Keys match null-safely, so a null id is one key.
     """
-    winners = winners.select(*SNAPSHOT_FIELDS).checkpoint()
-    new_ids = broadcast_if_small(winners.select(F.col("id").alias("_new_id")), 5_000_000)
-    carried = base.select(*SNAPSHOT_FIELDS).join(
-        new_ids, F.col("id").eqNullSafe(F.col("_new_id")), "left_anti"
-    )
-    return carried.unionByName(winners)
+    columns = [*(k for k in keys if k not in SNAPSHOT_FIELDS), *SNAPSHOT_FIELDS]
+    winners = winners.select(*columns).checkpoint()
+    new_keys = broadcast_if_small(winners.select(*[F.col(k).alias(f"_new_{k}") for k in keys]), 1_000_000)
+    same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+    return base.select(*columns).join(new_keys, same, "left_anti").unionByName(winners)
 
 
 def incremental_snapshot(
