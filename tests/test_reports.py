@@ -1,14 +1,20 @@
 """Reports without reference SQL, checked by brute force or by their laws."""
 
-import itertools
+import datetime as dt
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tests.rows import D, catalog, line, registers
 from tests.support import tables_dir
-from tidemark.operators.linkage import connected_components, star_edges
+from tidemark.operators.linkage import connected_components, deletion_variants
 from tidemark.plans.quality import journal_profile, unmatched_plans
-from tidemark.plans.store_reports import catalog_validate, possible_duplicate_customers, sample_audit
+from tidemark.plans.store_reports import (
+    catalog_validate,
+    fuzzy_customer_matching,
+    possible_duplicate_customers,
+    sample_audit,
+)
 from tidemark.sources.tables import Tables
 
 SNAP_DDL = (
@@ -89,28 +95,27 @@ def _variants(name: str) -> set[str]:
     return {name} | {name[:i] + name[i + 1:] for i in range(len(name))} if len(name) > 1 else {name}
 
 
-def test_linkage_joins_exactly_the_names_sharing_a_one_deletion_variant(spark):
-    # Made-up names: typos, a swap, and unrelated names.
-    names = ["ann lee", "anne lee", "ann le", "ann lea", "bob ray", "rob ray", "carl ito", "karl ito", "zed", "zed",
-             "mia wu", "max wu", "tom ash"]
-    records = spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "id bigint, name_key string")
-    comp = {r["node"]: r["component"] for r in connected_components(star_edges(records)).collect()}
-    parent = list(range(len(names) + 1))
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-
-    for (i, a), (j, b) in itertools.combinations(enumerate(names, 1), 2):
-        if _variants(a) & _variants(b):
-            parent[find(j)] = find(i)
-    groups = {}
-    for i in range(1, len(names) + 1):
-        groups.setdefault(find(i), set()).add(i)
-    expected = {frozenset(g) for g in groups.values() if len(g) > 1}
-    got = {}
-    for node, c in comp.items():
-        got.setdefault(c, set()).add(node)
-    assert {frozenset(g) for g in got.values()} == expected
-    assert all(c == min(g) for c, g in got.items())
+def test_deletion_variants_meet_where_one_character_differs(spark):
+    names = ["ann lee", "ann le", "zed", "z", "mia wu", ""]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select("name", deletion_variants(F.col("name")))
+    assert all(set(found) == _variants(name) for name, found in rows.collect())
+
+
+def test_components_of_long_chains(spark):
+    chain = [(i + 1, i) for i in range(60)] + [(101, 100), (101, 102)]
+    found = connected_components(spark.createDataFrame(chain, "id long, center long")).collect()
+    assert {r["node"]: r["component"] for r in found} == {**{i: 0 for i in range(61)}, 100: 100, 101: 100, 102: 100}
+
+
+def test_fuzzy_matching_needs_alike_names_and_the_same_contract(spark):
+    """Made-up customers: two people with a second id each, and namesakes with contracts of their own."""
+    rows = []
+    for i in range(300):
+        start = D(2024, 1, 1) + dt.timedelta(days=i % 100)
+        rows.append(line(i, D(2024, 3, 1), first=["Ann", "Bea"][i % 2], last="Leemoore", start=start, end=start + dt.timedelta(days=30 + i)))
+    again = {"first": "ÀNN ", "start": D(2023, 5, 5), "end": D(2024, 7, 7)}
+    rows += [line(1000, D(2024, 3, 1), last="Brooks", **again), line(1001, D(2024, 3, 1), last="Broks", **again)]
+    rows += [line(1002, D(2024, 3, 1), last="Brookks", **again), line(1003, D(2024, 3, 1), last="Winter", **again)]
+    stored = spark.createDataFrame([], SNAP_DDL)
+    found = fuzzy_customer_matching(stored, registers(spark, rows)).collect()
+    assert {(r["id"], r["cluster_id"], r["cluster_size"]) for r in found} == {(i, 1000, 3) for i in (1000, 1001, 1002)}

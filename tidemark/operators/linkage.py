@@ -1,14 +1,12 @@
 """Linking records whose names differ by small spelling variants.
 
 Blocking by deletion neighbourhoods: every name key is expanded into itself
-plus each variant with one character removed, and two keys are linked when
-they share a variant. That covers one inserted, deleted or substituted
-character, and a few two-character differences where removing one character
-from each name gives the same text. Within each variant group every id is linked to the group's
-smallest id only, a star rather than all pairs, so a very common name costs
-one edge per id. Connected components over those edges (iterative smallest
-label propagation, lineage cut by a checkpoint every round) give the
-clusters.
+plus each variant with one character removed, and two keys meet when they
+share a variant. That covers one inserted, deleted or substituted character,
+and some differences of two. In each block the ids are compared with the
+smallest one only, never all with all.
+
+`connected_components` labels the groups of any graph of such links.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import salted_join
-
 
 def deletion_variants(key: Column) -> Column:
     """The key and all keys with exactly one character removed."""
@@ -29,22 +25,48 @@ def deletion_variants(key: Column) -> Column:
     return F.array_distinct(F.concat(F.array(key), F.when(n > 1, drops).otherwise(F.array())))
 
 
-def star_edges(records: DataFrame, key: str = "name_key") -> DataFrame:
-    """Edges (id, center) joining each id to the smallest id sharing a variant."""
-    variants = records.select("id", F.explode(deletion_variants(F.col(key))).alias("_variant")).distinct()
-    centers = variants.groupBy("_variant").agg(F.min("id").alias("center")).select(
-        F.col("_variant").alias("_v"), "center"
+def name_clusters(records: DataFrame, evidence: list[str], most_edits: int = 2) -> DataFrame:
+    """id, cluster_id and cluster_size of ids that agree in `evidence` and nearly in name.
+
+    `records` has id (unique), name_key and the evidence columns, none null.
+    Every member's name is within `most_edits` of the name of the cluster's
+    centre, its smallest id: likeness to another member is not enough, so
+    clusters do not grow along chains of similar names.
+    """
+    variants = records.select("id", "name_key", *evidence, F.explode(deletion_variants(F.col("name_key"))).alias("_variant"))
+    centers = variants.groupBy("_variant", *evidence).agg(F.min(F.struct("id", "name_key")).alias("center"))
+
+    def near(name: str, center: str) -> Column:
+        return F.levenshtein(F.col(name), F.col(center)) <= most_edits
+
+    links = (
+        variants.join(centers, ["_variant", *evidence])
+        .where((F.col("id") != F.col("center.id")) & near("name_key", "center.name_key"))
+        .groupBy("id", "name_key")
+        .agg(F.min("center").alias("center"))
+        .checkpoint()
     )
-    linked = salted_join(variants, centers, [("_variant", "_v")], ("_variant", "_v"), spread_by=["id"])
-    return linked.where(F.col("id") != F.col("center")).select("id", "center").distinct()
+    # A centre that is a member elsewhere hands its members on, if they fit there too.
+    above = links.select(F.col("id").alias("_id"), F.col("center").alias("above"))
+    members = (
+        links.join(above, F.col("center.id") == F.col("_id"), "left")
+        .withColumn("center", F.coalesce("above", "center"))
+        .where(near("name_key", "center.name_key"))
+        .select("id", F.col("center.id").alias("cluster_id"))
+    )
+    roots = members.join(members.select(F.col("id").alias("cluster_id")), "cluster_id", "left_anti").select("id", "cluster_id")
+    every = roots.union(roots.select("cluster_id", "cluster_id").distinct())
+    sizes = every.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return every.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
 
 
 def connected_components(edges: DataFrame, src: str = "id", dst: str = "center") -> DataFrame:
     """(node, component) with the component's smallest node as its label.
 
     Each round gives every node the smallest label among itself and its
-    neighbours, until no label changes. Rounds grow with the diameter of a
-    component, which star edges keep small.
+    neighbours, then the label that its label has reached, until no label
+    changes. Labels so move in growing steps, and rounds grow with the
+    logarithm of the longest chain.
     """
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).union(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
@@ -54,9 +76,13 @@ def connected_components(edges: DataFrame, src: str = "id", dst: str = "center")
     ).checkpoint()
     while True:
         spread = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("_l"))
-        nxt = labels.join(spread, labels.node == spread.a, "left").select(
+        near = labels.join(spread, labels.node == spread.a, "left").select(
             "node", F.least("label", F.coalesce("_l", "label")).alias("label")
         ).checkpoint()
+        reached = near.select(F.col("node").alias("_n"), F.col("label").alias("_far"))
+        nxt = near.join(reached, near.label == reached._n, "left").select(
+            "node", F.least("label", F.coalesce("_far", "label")).alias("label")
+        ).checkpoint()
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
         ).count()

@@ -17,8 +17,9 @@ from pyspark.sql.window import Window
 from tidemark.functions.maps import canonical_map_json, canonical_map_sql, map_text
 from tidemark.functions.text import name_key
 from tidemark.operators import compare
+from tidemark.operators.linkage import name_clusters
 from tidemark.operators.skew import salted_join
-from tidemark.operators.versions import plan_catalog
+from tidemark.operators.versions import latest_rows, plan_catalog
 from tidemark.schemas import JOURNAL_FIELDS, SNAPSHOT_FIELDS
 from tidemark.session import broadcast_if_small, scalar
 from tidemark.sources.tables import Tables
@@ -439,55 +440,30 @@ SELECT id, date, {canonical_map_sql("extras")} AS extras_json FROM snapshots
 
 
 
-def customer_name_records(registers: DataFrame) -> DataFrame:
-    """(id, name_key) from each customer's newest journal row with both names.
-
-    One current name per id: historical names would chain unrelated
-    customers together through their renames.
+def fuzzy_customer_matching(snapshots: DataFrame, registers: DataFrame) -> DataFrame:
+    """Clusters of customer ids that probably denote the same person.
+
+    Many customers share a name by chance, the more of them the larger the
+    table. Two ids are therefore linked only if their newest rows also have
+    the same contract period. Names are compared after normalisation (NFKC,
+    case folding, collapsed blanks) and may differ by up to two characters
+    from that of the cluster's smallest id. The newest row is the journal's,
+    or the newest stored snapshot's for customers the journal never names.
     """
-    from tidemark.operators.versions import latest_rows
-
-    named = registers.where(
-        F.col("id").isNotNull() & F.col("customer_first_name").isNotNull() & F.col("customer_last_name").isNotNull()
-    ).select("id", "customer_first_name", "customer_last_name", "date", "loaded_at", "line_no")
-    current = latest_rows(named)
-    keyed = current.select(
+    wanted = ["id", "customer_first_name", "customer_last_name", "start_date", "end_date"]
+    current = latest_rows(registers.dropna(subset=wanted)).select(*wanted)
+    stored = newest(snapshots).dropna(subset=wanted).select(*wanted).dropDuplicates(["id"])
+    rows = current.unionByName(stored.join(current.select("id"), "id", "left_anti"))
+    records = rows.select(
         "id",
         F.concat_ws(" ", name_key("customer_first_name"), name_key("customer_last_name")).alias("name_key"),
-    )
-    return keyed.where(F.length("name_key") > 1)
-
-
-def fuzzy_customer_matching(snapshots: DataFrame, registers: DataFrame) -> DataFrame:
-    """Clusters of customer ids whose current names are equal or nearly so.
-
-    The current name is the newest journal name, or the newest stored
-    snapshot's for customers the journal never names.
-
-    Names are normalised first (NFKC, case folding, trimmed and collapsed
-    blanks), so case, padding and accent composition never separate two
-    records; names sharing a one-character-deletion variant (one typo) are
-    linked, and links chain into clusters. Output: every id in a cluster of
-    two or more ids, its cluster (the smallest id) and the cluster size.
-    """
-    from tidemark.operators.linkage import connected_components, star_edges
-
-    current = customer_name_records(registers)
-    stored_only = newest(snapshots).where(
-        F.col("id").isNotNull() & F.col("customer_first_name").isNotNull() & F.col("customer_last_name").isNotNull()
-    ).join(current.select("id"), "id", "left_anti").select(
-        "id", F.concat_ws(" ", name_key("customer_first_name"), name_key("customer_last_name")).alias("name_key")
-    )
-    records = current.unionByName(stored_only).checkpoint()
-    components = connected_components(star_edges(records))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    names = records.groupBy("id").agg(F.min("name_key").alias("name_key"))
-    return (
-        components.join(sizes, "component")
-        .where(F.col("cluster_size") >= 2)
-        .join(names, components.node == names.id)
-        .select("id", F.col("component").alias("cluster_id"), "cluster_size", "name_key")
-    )
+        "start_date",
+        "end_date",
+    ).where(F.length("name_key") > 1)
+    # Only periods that several customers share can link any.
+    shared = records.groupBy("start_date", "end_date").count().where("count > 1").drop("count")
+    records = records.join(shared, ["start_date", "end_date"]).checkpoint()
+    return name_clusters(records, ["start_date", "end_date"]).join(records.select("id", "name_key"), "id")
 
 
 def fuzzy_customer_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
