@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["registers", "register_lines", "subscriptions", "snapshots"]
+TABLE_NAMES = ["registers", "register_lines", "subscriptions", "snapshots", "catalog_versions"]
 
 
 def tables_dir(scale: str) -> str:

@@ -12,17 +12,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.maps import canonical_map_json
+from tidemark.functions.maps import canonical_map_json, canonical_map_sql
 from tidemark.sources import lines as raw
 from tidemark.sources.catalog import publish_catalog, read_catalog
 from tidemark.sources.generate import generate_journal
 from tidemark.sources.journal import read_journal, write_journal
-from tidemark.sources.tables import Tables
-from tidemark.schemas import JOURNAL_FIELDS
+from tidemark.operators.versions import enrich, newest_first, newest_per_key, plan_catalog, valid_rows
+from tidemark.plans.snapshot import as_text, journal_mark
+from tidemark.schemas import JOURNAL_FIELDS, SNAPSHOT_FIELDS
 from tidemark.session import Files, new_run_folder
+from tidemark.sources.snapshots import SnapshotStore
+from tidemark.sources.tables import Tables
 
 LINE_ID = ["file_name", "line_no"]
 ROW_ID = ["date", "loaded_at", "line_no"]
@@ -186,6 +191,29 @@ def journal_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_split(spark, root, "bad").select("date", "file_name", "line_no", "line", "reason")
 
 
+def json_snapshot(lines: DataFrame, catalog: DataFrame, label: dt.date) -> DataFrame:
+    """The first snapshot straight from raw journal lines, labelled `label`.
+
+    Unusable fields are null, as in `load_lines`. Lines of one arrival time are
+    ordered by file name, then line number.
+    """
+    cat = plan_catalog(catalog)
+    rows = raw.with_parsed_fields(lines).select(*JOURNAL_FIELDS, "date", "loaded_at", "file_name", "line_no")
+    order = newest_first(["date", "loaded_at", "file_name", "line_no"])
+    winners = enrich(newest_per_key(valid_rows(rows, cat), ["id"], order), cat)
+    return winners.select(*SNAPSHOT_FIELDS, F.lit(label).cast("date").alias("date"))
+
+
+def json_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the first snapshot from the raw lines, publish it and read it back."""
+    t = Tables(spark, tables_dir)
+    label = journal_mark(t.register_lines())
+    store = SnapshotStore(spark, new_run_folder(spark, "json-snapshot"))
+    if label is not None:
+        store.publish(json_snapshot(t.register_lines(), t.subscriptions(), label), label, count=False)
+    return as_text(store.history())
+
+
 def journal_to_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines into a typed, date-partitioned Parquet journal; read it back."""
     root = new_run_folder(spark, "journal-parquet")
@@ -337,3 +365,15 @@ FROM (SELECT date, unnest(list_distinct(json_keys(t))) AS k FROM ({_PARSED_LINES
 WHERE k NOT IN ('id', 'active', 'subscription', 'customer_first_name', 'customer_last_name', 'cost', 'start_date', 'end_date')
 GROUP BY k
 """
+
+JSON_SNAPSHOT_SQL = f"""
+WITH l AS (
+  SELECT j.*, loaded_at FROM (SELECT DISTINCT * FROM ({JOURNAL_LOAD_SQL})) j
+  JOIN (SELECT DISTINCT file_name, line_no, loaded_at FROM register_lines) USING (file_name, line_no)
+  WHERE subscription IN (SELECT subscription FROM subscriptions)
+)
+SELECT id, active, subscription, customer_first_name, customer_last_name, cost, start_date, end_date, numberOfChannels,
+       {canonical_map_sql("extras")} AS extras, (SELECT max(date) FROM register_lines) AS date
+FROM (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY id ORDER BY date DESC, loaded_at DESC, file_name DESC, line_no DESC) = 1)
+JOIN subscriptions USING (subscription)
+"""

@@ -227,6 +227,11 @@ def snapshot_read_job(spark: SparkSession, tables_dir: str, day: dt.date | None
     return as_text(snaps.where(F.col("date") == F.lit(day)))
 
 
+def snapshot_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored snapshot as one table with its date, for audits across dates."""
+    return as_text(Tables(spark, tables_dir).snapshots())
+
+
 def snapshot_as_of_job(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2024, 5, 15)) -> DataFrame:
     """Every customer's state as of `day`, rebuilt from the journal alone."""
     t = Tables(spark, tables_dir)
@@ -299,6 +304,10 @@ SELECT {_J}, numberOfChannels, {canonical_map_sql("extras")} AS extras, date
 FROM snapshots WHERE date = (SELECT max(date) FROM snapshots)
 """
 
+SNAPSHOT_HISTORY_SQL = f"""
+SELECT {_J}, numberOfChannels, {canonical_map_sql("extras")} AS extras, date FROM snapshots
+"""
+
 SNAPSHOT_REFRESH_SQL = f"""
 WITH m AS (SELECT (SELECT max(date) FROM snapshots) AS s, (SELECT max(date) FROM registers) AS j)
 SELECT CASE WHEN j IS NULL THEN 'no_data' WHEN s IS NULL THEN 'full'
