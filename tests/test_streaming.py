@@ -92,7 +92,7 @@ def test_change_feed_classifies_in_arrival_order(spark):
     run = new_run_folder(spark, "test-stream-feed")
     cat = catalog(spark)
     two_waves(spark, lambda src: jobs.change_feed_stream(src, cat, f"{run}/out", f"{run}/ck"))
-    feed = jobs.read_log(spark, f"{run}/out", T.StructType.fromDDL(jobs.CHANGE_FEED_SCHEMA)).collect()
+    feed = jobs.read_change_feed(spark, f"{run}/out").collect()
     kinds = {}
     for r in feed:
         kinds.setdefault(r["change"], 0)
@@ -103,6 +103,24 @@ def test_change_feed_classifies_in_arrival_order(spark):
     assert all(r["id"] is not None for r in feed)
 
 
+def test_change_feed_is_the_same_for_any_split_into_batches(spark):
+    """Made-up lines of one customer; the last repeats one that was superseded long before."""
+    lines = [line(1, D(2024, 3, d), ["Basic", "Movies"][d // 3 % 2], start=D(2024, 1, 1), end=D(2024, 9, 9)) for d in range(1, 8)]
+    lines += [line(1, D(2024, 3, 2), line_no=5, loaded=dt.datetime(2024, 3, 9)), lines[1]]
+    schema = T.StructType.fromDDL(REGISTERS_DDL)
+    feeds = []
+    for cuts in ([0, 9], [0, 3, 8, 9]):
+        run, landing = new_run_folder(spark, "test-feed-split"), new_run_folder(spark, "test-landing-split")
+        for wave, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            land(spark, registers(spark, lines[a:b]), landing, wave)
+            jobs.change_feed_stream(jobs.journal_stream(spark, landing, schema, 1), catalog(spark), f"{run}/out", f"{run}/ck")
+        feeds.append(sorted(map(tuple, jobs.read_change_feed(spark, f"{run}/out").collect())))
+    assert feeds[0] == feeds[1]
+    assert [row[-1] for row in feeds[0]] == [
+        "insert", "no_change", "repeat", "stale", "update", "no_change", "no_change", "update", "no_change",
+    ]
+
+
 def test_late_lines_are_routed_to_the_side_table(spark):
     run = new_run_folder(spark, "test-stream-late")
     df = two_waves(spark, lambda src: jobs.route_late_stream(src, f"{run}/main", f"{run}/side", f"{run}/ck"))

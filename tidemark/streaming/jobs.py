@@ -23,17 +23,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.window import Window
 
 from tidemark.operators.versions import plan_catalog
 from tidemark.plans.intake import split_lines
 from tidemark.schemas import JOURNAL_FIELDS, PAYLOAD_FIELDS, SNAPSHOT_FIELDS, VERSION_ORDER
-from tidemark.session import Files, ship_package
+from tidemark.session import Files
 
 EPOCH_DIGITS = 12
 
@@ -231,83 +229,81 @@ def read_stream_snapshot(spark: SparkSession, out: str) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
 
 
-CHANGE_FEED_SCHEMA = "date date, loaded_at timestamp, line_no bigint, id bigint, change string"
-_HELD_STATE = "date date, loaded_at timestamp, line_no bigint, " + ", ".join(
-    f"{c} {t}"
-    for c, t in [
-        ("active", "boolean"), ("subscription", "string"), ("customer_first_name", "string"),
-        ("customer_last_name", "string"), ("cost", "bigint"), ("start_date", "date"), ("end_date", "date"),
-    ]
+_CHANGE_LOG_SCHEMA = (
+    "id bigint, date date, loaded_at timestamp, line_no bigint, active boolean, subscription string, "
+    "customer_first_name string, customer_last_name string, cost bigint, start_date date, end_date date, "
+    "change string, record string, arrival_day date"
 )
 
 
-def _py(v):
-    """A pandas cell as a plain Python value (None for missing)."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _classify(key, batches, state: GroupState):
-    """Classify one customer's arriving rows against the newest row held so far.
-
-    Rows are taken in arrival order (loaded_at, then date, then line_no).
-    The state holds the newest valid row: its (date, loaded_at, line_no)
-    and payload.
-    """
-    held = tuple(state.get) if state.exists else None
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["loaded_at", "date", "line_no"], kind="stable")
-    seen = set()
-    out = []
-    for rec in pdf.to_dict("records"):
-        row = {k: _py(v) for k, v in rec.items()}
-        ident = (row["date"], row["loaded_at"], row["line_no"])
-        payload = tuple(row[c] for c in PAYLOAD_FIELDS)
-        if ident in seen or (held is not None and ident == held[:3]):
-            change = "repeat"
-        elif held is None:
-            change = "insert"
-        elif ident < held[:3]:
-            change = "stale"
-        elif payload == held[3:]:
-            change = "no_change"
-        else:
-            change = "update"
-        seen.add(ident)
-        if change in ("insert", "update", "no_change"):
-            held = ident + payload
-        out.append((row["date"], row["loaded_at"], row["line_no"], _py(key[0]), change))
-    if held is not None:
-        state.update(held)
-    yield pd.DataFrame(out, columns=["date", "loaded_at", "line_no", "id", "change"])
-
-
 def change_feed_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoint: str) -> None:
     """Emit, for each valid line as it arrives, how it changed its customer.
 
-    Valid lines have a non-null id and an exact catalog plan. Each is
-    compared with the newest valid row seen earlier for its id: `repeat`
-    (a copy of an earlier line), `insert` (nothing held), `stale` (older than
-    the held row), `no_change` (newer, same payload) or `update`. The held
-    row per id lives in the state store; only that customer's rows of the
-    current batch are handled together.
+    Valid lines have a non-null id and an exact catalog plan. In order of
+    arrival, each is a `repeat` (a copy of any earlier line), an `insert` (the
+    customer's first), `stale` (older than the newest before it), `no_change`
+    (newer, same payload) or an `update`. `read_change_feed` reads the result.
+
+    The log holds the feed by arrival day, which is where copies of a line
+    are looked for, and each batch's newest row per customer. The newest row
+    before a line is the greatest of the stored one, that of the batch's
+    earlier hours and that of its own hour, so a customer's lines of one
+    batch spread over as many tasks as there are hours.
     """
-    ship_package(source.sparkSession)
+    spark = source.sparkSession
     cat = plan_catalog(catalog)
-    valid = source.where(F.col("id").isNotNull()).join(cat.select("subscription"), "subscription", "left_semi")
-    feed = valid.select("id", *VERSION_ORDER, *PAYLOAD_FIELDS).groupBy("id").applyInPandasWithState(
-        _classify, CHANGE_FEED_SCHEMA, _HELD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_until_caught_up(feed.writeStream.outputMode("append").foreachBatch(epoch_publisher(out, _parquet)), checkpoint)
+    schema = T.StructType.fromDDL(_CHANGE_LOG_SCHEMA)
+    line = F.struct(*VERSION_ORDER, *PAYLOAD_FIELDS)
+
+    def write(batch: DataFrame, path: str) -> None:
+        valid = batch.where(F.col("id").isNotNull()).join(cat.select("subscription"), "subscription", "left_semi")
+        rows = valid.select("id", line.alias("line"), arrival_day().alias("arrival_day"), *VERSION_ORDER).checkpoint()
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        log = read_log(spark, out, schema)
+        known = (
+            log.where((F.col("record") == "feed") & F.col("arrival_day").isin(days))
+            .select(*VERSION_ORDER)
+            .distinct()
+            .withColumn("_known", F.lit(True))
+        )
+        copies = Window.partitionBy(*VERSION_ORDER).orderBy("id")
+        rows = (
+            rows.withColumn("_copy", F.row_number().over(copies) > 1)
+            .join(known, VERSION_ORDER, "left")
+            .withColumn("_repeat", F.col("_copy") | F.col("_known").isNotNull())
+            .withColumn("_hour", F.date_trunc("hour", "loaded_at"))
+        )
+        held = log.where("record = 'held'").groupBy("id").agg(F.max(line).alias("_held"))
+        hours = rows.groupBy("id", "_hour").agg(F.max("line").alias("_newest"))
+        earlier = Window.partitionBy("id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+        hours = hours.withColumn("_before", F.max("_newest").over(earlier)).join(held, "id", "left")
+        within = Window.partitionBy("id", "_hour").orderBy("loaded_at", "date", "line_no", "_repeat")
+        before = F.greatest("_held", "_before", F.max("line").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+        judged = rows.join(hours, ["id", "_hour"]).withColumn("_last", before)
+
+        def payload(name: str) -> Column:
+            return F.struct(*[F.col(f"{name}.{c}") for c in PAYLOAD_FIELDS])
+
+        change = (
+            F.when(F.col("_repeat"), "repeat")
+            .when(F.col("_last").isNull(), "insert")
+            .when(F.col("line") < F.col("_last"), "stale")
+            .when(payload("line") == payload("_last"), "no_change")
+            .otherwise("update")
+        )
+        feed = judged.select("id", "line.*", change.alias("change"), F.lit("feed").alias("record"), "arrival_day")
+        newest = rows.groupBy("id").agg(F.max("line").alias("line")).select(
+            "id", "line.*", F.lit(None).cast("string"), F.lit("held"), F.lit(None).cast("date")
+        )
+        feed.union(newest).write.partitionBy("record", "arrival_day").parquet(path)
+
+    run_until_caught_up(source.writeStream.foreachBatch(epoch_publisher(out, write)), checkpoint)
+
+
+def read_change_feed(spark: SparkSession, out: str) -> DataFrame:
+    """date, loaded_at, line_no, id and change of every valid line."""
+    log = read_log(spark, out, T.StructType.fromDDL(_CHANGE_LOG_SCHEMA))
+    return log.where("record = 'feed'").select(*VERSION_ORDER, "id", "change")
 
 
 def journal_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
