@@ -66,7 +66,9 @@ def test_quantile_ranks_within_one_percent(spark):
 def test_churn_model_beats_base_rate_on_held_out_ids(spark):
     t = Tables(spark, tables_dir("sf0.01"))
     data = models.churn_training_set(t.registers(), t.subscriptions()).checkpoint()
-    train, test = data.randomSplit([0.7, 0.3], seed=11)
+    # By id, so that the split does not hang on how the rows are partitioned.
+    share = F.pmod(F.xxhash64("id"), F.lit(10))
+    train, test = data.where(share < 7), data.where(share >= 7)
     model = models.churn_pipeline().fit(train)
     from pyspark.ml.functions import vector_to_array
 
