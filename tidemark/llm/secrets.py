@@ -5,7 +5,7 @@ what the text encodes: percent-encoded URLs, `\\uXXXX` and `\\xXX` escapes,
 base64 and zlib or gzip data, nested to any depth. Each unwrapped layer is
 searched again, and its findings are mapped back to the characters of the
 original text that hold them. The worklist ends when nothing new appears; a
-layer seen before is not searched again, so cycles end too.
+layer seen before at the same place is not searched again, so cycles end too.
 
 Rules for odd input: a null or empty text has no findings; any doc_id,
 null or repeated, yields one row per input row; other columns are ignored.
@@ -153,13 +153,14 @@ def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     text = text or ""
     plain = find_secrets(text)
     found = set(plain)
-    seen = {text}
+    seen = {(text, 0, len(text))}
     work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
     while work:
         for layer in unwrap(work.pop()):
-            if layer.text in seen:
+            place = (layer.text, layer.starts[0], layer.ends[-1])
+            if place in seen:
                 continue
-            seen.add(layer.text)
+            seen.add(place)
             found.update((*layer.original(a, b), kind) for a, b, kind in find_secrets(layer.text))
             work.append(layer)
     return plain, sorted(found, key=lambda s: (s[0], s[2], s[1]))
