@@ -2,9 +2,9 @@
 
 Every text is searched for three kinds of secret. Then a worklist unwraps
 what the text encodes: percent-encoded URLs, `\\uXXXX` and `\\xXX` escapes,
-base64 and zlib or gzip data, nested to any depth. Each unwrapped layer is
-searched again, and its findings are mapped back to the characters of the
-original text that hold them. The worklist ends when nothing new appears; a
+base64, also wrapped over lines, and zlib or gzip data, nested to any depth.
+Each unwrapped layer is searched again, and its findings are mapped back to
+the characters of the original text that hold them. The worklist ends when nothing new appears; a
 layer seen before at the same place is not searched again, so cycles end too.
 
 Rules for odd input: a null or empty text has no findings; any doc_id,
@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,17 @@ _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _BLANK = re.compile(r"\s")
 
-# A compressed layer that unpacks to more than this many bytes stays sealed,
-# so a decompression bomb cannot exhaust an executor.
-MAX_UNPACKED_BYTES = 32 * 1024 * 1024
+# Successive lines of base64, also indented or quoted, with the last line possibly short.
+_WRAPPED = re.compile(
+    r"(?:B{1,15}N(?=B{16}))?B{16,}(?:NB{16,})*(?:NB+)?".replace("B", "[A-Za-z0-9+/_-]").replace("N", r"\r?\n[ \t>#*]*")
+)
+_RUN = re.compile(r"[A-Za-z0-9+/_-]+")
+
+# Compressed data is unpacked and searched in pieces of this many bytes, so a
+# large layer does not exhaust an executor. A piece begins with the end of the
+# one before, so what crosses their border is found too.
+PIECE_BYTES = 32 * 1024 * 1024
+OVERLAP_BYTES = 1024 * 1024
 
 Span = tuple[int, int, int]  # start, end, index into KINDS
 
@@ -100,43 +110,112 @@ def _escape_text(m: re.Match) -> str:
     return chr(int(m[1] or m[2], 16))
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """The content of zlib or gzip data; None where `data` is neither or is too large unpacked."""
-    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] != 0x78 or (data[0] * 256 + data[1]) % 31):
-        return None
+def _is_packed(data: bytes) -> bool:
+    """Whether `data` begins like zlib or gzip data."""
+    return data[:2] == b"\x1f\x8b" or (len(data) > 1 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0)
+
+
+def _inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of zlib or gzip data of one or more members, up to the first damage."""
     stream = zlib.decompressobj(wbits=47)
+    for rest in chunks:
+        more = True
+        while rest or more:
+            if stream.eof:
+                stream = zlib.decompressobj(wbits=47)
+            try:
+                plain = stream.decompress(rest, OVERLAP_BYTES)
+            except zlib.error:
+                return
+            rest = stream.unused_data if stream.eof else stream.unconsumed_tail
+            more = len(plain) == OVERLAP_BYTES and not stream.eof
+            if plain:
+                yield plain
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The innermost content of compressed data in overlapping pieces; nothing if `data` is not compressed."""
+    head, chunks, heads = data, iter(()), {data}
+    while _is_packed(head):
+        inner = _inflated(chain([head], chunks))
+        first = next(inner, None)
+        if first is None:
+            break
+        if first in heads:  # data that unpacks to itself
+            return
+        heads.add(first)
+        head, chunks = first, inner
+    if head is data:
+        return
+    piece = bytearray(head)
+    for chunk in chunks:
+        if len(piece) >= PIECE_BYTES:
+            yield bytes(piece)
+            del piece[:-OVERLAP_BYTES]
+        piece += chunk
+    yield bytes(piece)
+
+
+def _plain_text(data: bytes, cut: bool = False) -> str | None:
+    """`data` as text, None where it is something else; a `cut` piece may begin and end within a character."""
     try:
-        plain = stream.decompress(data, MAX_UNPACKED_BYTES)
-    except zlib.error:
+        if cut:
+            begin = next((i for i, c in enumerate(data[:4]) if c & 0xC0 != 0x80), 0)
+            text = codecs.getincrementaldecoder("utf-8")().decode(data[begin:])
+        else:
+            text = data.decode("utf-8")
+    except UnicodeDecodeError:
         return None
-    return None if stream.unconsumed_tail else plain
+    return text if text and (text.isprintable() or all(c.isprintable() or c in "\r\n\t" for c in text)) else None
+
+
+def _base64_places(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Stretches of `text` that may be base64 together: each run of its signs, and runs on successive lines.
+
+    Lines belong together when they are equally long. What stands before the
+    first on its line, or a shorter line after the last, may be part of the
+    data or not, so both are given.
+    """
+    single = [(m.start(), m.start() + len(m[0].rstrip("="))) for m in _BASE64.finditer(text)]
+    yield from ([run] for run in single)
+    if not single or "\n" not in text:
+        return
+    for m in _WRAPPED.finditer(text):
+        runs = [r.span() for r in _RUN.finditer(text, m.start(), m.end())]
+        at = 0
+        while at < len(runs):
+            width, stop = runs[at][1] - runs[at][0], at + 1
+            while stop < len(runs) and runs[stop][1] - runs[stop][0] == width:
+                stop += 1
+            begins = {at, max(at - 1, 0)}
+            ends = {stop, stop + 1} if stop < len(runs) and runs[stop][1] - runs[stop][0] < width else {stop}
+            yield from (runs[i:j] for i in begins for j in ends if j - i > 1)
+            at = stop
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
-    for m in _BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").translate({45: 43, 95: 47})
+    for runs in _base64_places(layer.text):
+        body = "".join(layer.text[a:b] for a, b in runs).translate({45: 43, 95: 47})
         if len(body) % 4 == 1:
             continue
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
         except binascii.Error:
             continue
+        begin, end = layer.original(runs[0][0], runs[-1][1])
         packed = False
-        while (plain := _unpack(data)) is not None and plain != data:
-            data, packed = plain, True
-        try:
-            text = data.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if not text or not (text.isprintable() or all(c.isprintable() or c in "\r\n\t" for c in text)):
-            continue
-        if packed or not text.isascii():
-            a, b = layer.original(m.start(), m.end())
-            yield Layer(text, [a] * len(text), [b] * len(text))
-        else:
-            first = [m.start() + i * 4 // 3 for i in range(len(text))]
-            last = [m.start() + (i * 8 + 7) // 6 for i in range(len(text))]
+        for piece in _unpacked(data):
+            packed = True
+            if text := _plain_text(piece, cut=True):
+                yield Layer(text, [begin] * len(text), [end] * len(text))
+        text = None if packed else _plain_text(data)
+        if text and text.isascii():
+            places = [i for a, b in runs for i in range(a, b)]
+            first = [places[i * 4 // 3] for i in range(len(text))]
+            last = [places[(i * 8 + 7) // 6] for i in range(len(text))]
             yield Layer(text, [layer.starts[i] for i in first], [layer.ends[i] for i in last])
+        elif text:
+            yield Layer(text, [begin] * len(text), [end] * len(text))
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -153,16 +232,19 @@ def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     text = text or ""
     plain = find_secrets(text)
     found = set(plain)
-    seen = {(text, 0, len(text))}
-    work = [Layer(text, range(len(text)), range(1, len(text) + 1))]
+    seen = set()
+    work = [unwrap(Layer(text, range(len(text)), range(1, len(text) + 1)))]
     while work:
-        for layer in unwrap(work.pop()):
-            place = (layer.text, layer.starts[0], layer.ends[-1])
-            if place in seen:
-                continue
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        place = (digest, layer.starts[0], layer.ends[-1])
+        if place not in seen:
             seen.add(place)
             found.update((*layer.original(a, b), kind) for a, b, kind in find_secrets(layer.text))
-            work.append(layer)
+            work.append(unwrap(layer))
     return plain, sorted(found, key=lambda s: (s[0], s[2], s[1]))
 
 
