@@ -73,6 +73,17 @@ def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_beside_other_versions_of_them(spark):
+    """Made-up questions; a worksheet holds one verbatim and others with new values."""
+    item = "If Maria buys 3 pens for 12 dollars and then Maria gives 3 pens away, how much did each of the pens cost her?"
+    versions = [item.replace("Maria", n).replace("3", str(20 + i)).replace("12", str(50 + i)) for i, n in enumerate(["Peter", "Anna", "Lena", "Paul"])]
+    sums = ", ".join(f"{a} plus {b} is one sum" for a, b in [(3, 8), (5, 9), (2, 7), (6, 4), (1, 11)])
+    docs = documents(spark, [(n, prose(n) + ". " + " ".join([item, *versions[:n]])) for n in range(5)] + [(9, prose(9) + " " + sums)])
+    benchmark = spark.createDataFrame([(7, item), (8, sums)], "item_id long, text string")
+    found = decontamination.leaked_items(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {*((n, 7) for n in range(5)), (9, 8)}
+
+
 def test_quality_score_on_held_out_labels(spark):
     folder = tables_dir("sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -5,7 +5,9 @@ all else is lower-cased words without punctuation. Every window of five
 template words is hashed and joined with the windows of the benchmark items.
 A document holds an item when it has at least 80% of the item's windows and
 the slots agree: a value in the item must stand for one value in the
-document throughout, as it does when a question is given new numbers.
+document throughout, as it does when a question is given new numbers. Slots
+are compared within each occurrence of the item, so several versions of a
+question in one document do not speak against each other.
 
 Rules for odd input: null and empty texts have no windows; items shorter
 than a window, or made of slots only, are never found; repeated items are
@@ -64,10 +66,10 @@ def with_windows(rows: DataFrame) -> DataFrame:
 
 
 def _windows_with_slots(rows: DataFrame, key: str) -> DataFrame:
-    """key, window and the slot values in it, a row per place."""
+    """key, window, its place `at` and the slot values in it, a row per place."""
     placed = with_windows(rows).select(key, "words", F.posexplode_outer("windows").alias("at", "window"))
     inside = F.slice("words", F.col("at") + 1, F.lit(WINDOW_WORDS))
-    return placed.select(key, "window", F.filter(inside, lambda w: w < "\u0004").alias("slots"))
+    return placed.select(key, "at", "window", F.filter(inside, lambda w: w < "\u0004").alias("slots"))
 
 
 def leaked_items(
@@ -76,7 +78,7 @@ def leaked_items(
     """doc_id, item_id, windows (of the item found in the document), share and slot agreement, per item found.
 
     `share` is the least part of an item's distinct windows, `agreement` the
-    least part of its slot values that keep to one value in the document.
+    least part of its slot values that keep to one value in an occurrence.
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.select(F.monotonically_increasing_id().alias("_item"), "item_id", "text").checkpoint()
@@ -97,20 +99,46 @@ def leaked_items(
     )
 
     # Slots are compared in the few documents found, for the items that have any.
-    slotted = item_windows.where(F.size("slots") > 0).select("_item", "window", F.col("slots").alias("item_slots"))
-    suspects = found.join(broadcast_if_small(slotted.select("_item").distinct()), "_item", "left_semi")
+    slotted = item_windows.where(F.size("slots") > 0).select(
+        "_item", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")
+    )
+    spans = item_windows.groupBy("_item").agg((F.max("at") + WINDOW_WORDS).alias("span"))
+    suspects = found.join(broadcast_if_small(slotted.select("_item").distinct()), "_item", "left_semi").select("doc_id", "_item")
     texts = documents.join(broadcast_if_small(suspects.select("doc_id").distinct()), "doc_id", "left_semi")
-    pairs = (
+    # An occurrence has one distance between places in document and item, or
+    # near ones where words were put in or left out: two grids of half an
+    # item's length, shifted by half a cell, hold those together. The whole
+    # document counts as an occurrence too, for items in scattered parts.
+    offset, half = F.col("at") - F.col("item_at"), F.greatest(F.col("span") / 2, F.lit(1))
+    occurrences = [(0, F.lit(0)), (1, offset), (2, F.floor(offset / half)), (3, F.floor(offset / half + 0.5))]
+    matches = (
         _windows_with_slots(texts, "doc_id")
         .where(F.size("slots") > 0)
-        .join(broadcast_if_small(slotted), "window")
-        .select("doc_id", "_item", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
-        .groupBy("doc_id", "_item", "pair")
+        .join(broadcast_if_small(slotted.join(F.broadcast(spans), "_item")), "window")
+        .join(broadcast_if_small(suspects), ["doc_id", "_item"], "left_semi")
+        .withColumn("pairs", F.arrays_zip("item_slots", "slots"))
+    )
+    places = (
+        matches.select("doc_id", "_item", "item_at", F.size("pairs").alias("n")).distinct()
+        .groupBy("doc_id", "_item").agg(F.sum("n").alias("item_slots_found"))
+    )
+    pairs = (
+        matches.select(
+            "doc_id",
+            "_item",
+            "pairs",
+            F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), n.cast("long").alias("n")) for k, n in occurrences])).alias("place"),
+        )
+        .select("doc_id", "_item", "place", F.explode("pairs").alias("pair"))
+        .groupBy("doc_id", "_item", "place", "pair")
         .count()
-        .groupBy("doc_id", "_item", "pair.item_slots")
+        .groupBy("doc_id", "_item", "place", "pair.item_slots")
         .agg(F.max("count").alias("agreed"), F.sum("count").alias("all"))
+        .groupBy("doc_id", "_item", "place")
+        .agg(F.sum("agreed").alias("agreed"), F.sum("all").alias("all"))
+        .join(places, ["doc_id", "_item"])
         .groupBy("doc_id", "_item")
-        .agg((F.sum("agreed") / F.sum("all")).alias("agreement"))
+        .agg(F.max(F.col("agreed") / F.greatest("all", "item_slots_found")).alias("agreement"))
     )
     return (
         found.join(pairs, ["doc_id", "_item"], "left")
