@@ -84,6 +84,23 @@ def test_benchmark_items_are_found_beside_other_versions_of_them(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {*((n, 7) for n in range(5)), (9, 8)}
 
 
+def test_benchmark_items_are_found_whatever_their_capitals_and_number_forms(spark):
+    """Made-up questions, each with a version that has other names, numbers or capitals."""
+    versions = [
+        ("Tom has 3 boxes with pens. Tom gives 2 pens to a friend. How many pens are left for him?", {"Tom": "Max", "3": "8"}),
+        ("A shop sells 40 lamps in a week and pays 90 for the rent, so what is left of it at the end?", {"40": "1,250", "90": "37.50"}),
+        ("If Maria buys 3 pens for 12 dollars and then Maria gives 3 pens away, how much did each pen cost?", None),
+    ]
+    docs = []
+    for n, (text, changes) in enumerate(versions):
+        for old, new in (changes or {}).items():
+            text = text.replace(old, new)
+        docs.append((n, prose(n) + ". " + (text if changes else text.lower()) + " " + prose(50 + n)))
+    benchmark = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(versions)], "item_id long, text string")
+    found = decontamination.leaked_items(documents(spark, docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_quality_score_on_held_out_labels(spark):
     folder = tables_dir("sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

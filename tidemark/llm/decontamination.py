@@ -3,6 +3,9 @@
 Texts are brought to templates: numbers, names and units become typed slots,
 all else is lower-cased words without punctuation. Every window of five
 template words is hashed and joined with the windows of the benchmark items.
+Capitals do not tell names surely, so a window has up to three readings: names
+in the middle of sentences only, any capitalised word as a name, and no names,
+all in lower case. It is found when one reading is.
 A document holds an item when it has at least 80% of the item's windows and
 the slots agree: a value in the item must stand for one value in the
 document throughout, as it does when a question is given new numbers. Slots
@@ -24,7 +27,9 @@ from tidemark.session import broadcast_if_small
 from tidemark.sources.tables import Tables
 
 WINDOW_WORDS = 5
-NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
+# A word that starts with a mark up to UNIT is a slot; FIRST marks capitalised
+# words elsewhere, POINT stands within numbers.
+NUMBER, NAME, UNIT, FIRST, POINT = "\u0001", "\u0002", "\u0003", "\u0004", "\u0005"
 UNITS = (
     "mm|cm|m|km|mg|g|kg|ml|l|s|min|h|percent|inches|feet|miles|pounds|ounces|dollars|cents|euros|"
     "meters|kilometers|grams|kilograms|liters|seconds|minutes|hours|days|weeks|months|years"
@@ -35,41 +40,73 @@ def tagged_words(text: Column) -> Column:
     """Words in lower case; a number, name or unit starts with the mark of its type.
 
     A name is a capitalised word in the middle of a sentence, a unit follows a
-    number.
+    number. A number keeps its decimals and loses its thousands separators.
     """
-    tagged = F.regexp_replace(text, rf"(?<=[0-9]\x20?)\b({UNITS})\b", f" {UNIT}$1")
+    tagged = F.regexp_replace(text, rf"(?i)(?<=[0-9]\x20?)\b({UNITS})\b", f" {UNIT}$1")
     tagged = F.regexp_replace(tagged, r"(?<=[\p{L}\p{N},;]\x20)(\p{Lu}\p{Ll}+)", f"{NAME}$1")
-    tagged = F.regexp_replace(tagged, r"([0-9]+)", f" {NUMBER}$1")
-    return F.array_remove(F.split(F.lower(tagged), r"[^\p{L}\p{M}\p{N}\x01-\x03]+"), "")
+    tagged = F.regexp_replace(tagged, r"(?<![\p{L}\p{M}\p{N}\x01-\x04])(\p{Lu}\p{Ll}+)", f"{FIRST}$1")
+    tagged = F.regexp_replace(tagged, r"(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
+    tagged = F.regexp_replace(tagged, r"(?<=[0-9])[.,](?=[0-9])", POINT)
+    tagged = F.regexp_replace(tagged, r"([0-9][0-9\x05]*)", f" {NUMBER}$1")
+    return F.array_remove(F.split(F.lower(tagged), r"[^\p{L}\p{M}\p{N}\x01-\x05]+"), "")
 
 
-def template_word(word: Column) -> Column:
-    """A slot's mark alone; other words as they are."""
-    return F.when(word < "\u0004", F.substring(word, 1, 1)).otherwise(word)
+def _is_slot(word: Column) -> Column:
+    return word < FIRST
+
+
+def _plain(word: Column) -> Column:
+    """A word without its mark."""
+    return F.when(word < POINT, F.substring(word, 2, 1 << 30)).otherwise(word)
+
+
+def _names_within(word: Column) -> Column:
+    return F.when(_is_slot(word), F.substring(word, 1, 1)).otherwise(_plain(word))
+
+
+def _names_anywhere(word: Column) -> Column:
+    return F.when(word >= POINT, word).when(word >= FIRST, NAME).otherwise(F.substring(word, 1, 1))
+
+
+def _no_names(word: Column) -> Column:
+    return F.when(_is_slot(word) & ~word.startswith(NAME), F.substring(word, 1, 1)).otherwise(_plain(word))
+
+
+READINGS = {"within": _names_within, "anywhere": _names_anywhere, "none": _no_names}
 
 
 def with_windows(rows: DataFrame) -> DataFrame:
-    """`rows` with `words` of `text`, tagged, and `windows`, the hash of the template words from each start on.
+    """`rows` with `words` of `text`, tagged, and a column per reading: the hash of its template words from each start on.
 
     Each step is a column of its own: inside one expression, Spark would work
     out the words anew for every window. For the same reason these arrays are
     exploded with the `outer` forms, which add no filter on their size.
     """
-    hashed = rows.withColumn("words", tagged_words(F.col("text"))).withColumn(
-        "_hashes", F.transform("words", lambda w: F.xxhash64(template_word(w)))
-    )
-    starts = F.slice("_hashes", F.lit(1), F.greatest(F.size("_hashes") - (WINDOW_WORDS - 1), F.lit(0)))
-    windows = F.transform(
-        starts, lambda h, i: F.xxhash64(h, *[F.get("_hashes", i + k) for k in range(1, WINDOW_WORDS)])
-    )
-    return hashed.withColumn("windows", windows).drop("_hashes")
+    rows = rows.withColumn("words", tagged_words(F.col("text")))
+    rows = rows.withColumns({f"_{name}": F.transform("words", lambda w: F.xxhash64(read(w))) for name, read in READINGS.items()})
+
+    def windows(hashes: str) -> Column:
+        starts = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0)))
+        return F.transform(starts, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW_WORDS)]))
 
+    return rows.withColumns({name: windows(f"_{name}") for name in READINGS}).drop(*(f"_{name}" for name in READINGS))
 
-def _windows_with_slots(rows: DataFrame, key: str) -> DataFrame:
-    """key, window, its place `at` and the slot values in it, a row per place."""
-    placed = with_windows(rows).select(key, "words", F.posexplode_outer("windows").alias("at", "window"))
-    inside = F.slice("words", F.col("at") + 1, F.lit(WINDOW_WORDS))
-    return placed.select(key, "at", "window", F.filter(inside, lambda w: w < "\u0004").alias("slots"))
+
+def _placed_windows(rows: DataFrame, key: str) -> DataFrame:
+    """key, place `at`, the words and the hashes of all readings of each window; readings of slots only are left out."""
+    placed = with_windows(rows).select(
+        key, "words", F.posexplode_outer(F.arrays_zip(*READINGS)).alias("at", "window")
+    )
+    inside = placed.withColumn("words", F.slice("words", F.col("at") + 1, F.lit(WINDOW_WORDS)))
+    readings = F.array(
+        *[
+            F.when(F.exists("words", lambda w: read(w) >= FIRST), F.col("window")[name])
+            for name, read in READINGS.items()
+        ]
+    )
+    return inside.select(
+        key, "at", F.col("window.within").alias("window"), "words", F.array_distinct(F.array_compact(readings)).alias("readings")
+    )
 
 
 def leaked_items(
@@ -82,14 +119,14 @@ def leaked_items(
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     items = benchmark.select(F.monotonically_increasing_id().alias("_item"), "item_id", "text").checkpoint()
-    item_windows = _windows_with_slots(items, "_item").where(F.size("slots") < WINDOW_WORDS).checkpoint()
-    windows = item_windows.select("_item", "window").distinct()
-    sizes = windows.groupBy("_item").agg(F.count("*").alias("item_windows"))
+    item_windows = _placed_windows(items, "_item").where(F.exists("words", lambda w: ~_is_slot(w))).checkpoint()
+    windows = item_windows.select("_item", "window", F.explode("readings").alias("reading")).distinct()
+    sizes = windows.groupBy("_item").agg(F.count_distinct("window").alias("item_windows"))
 
     found = (
         with_windows(documents)
-        .select("doc_id", F.explode_outer(F.array_distinct("windows")).alias("window"))
-        .join(broadcast_if_small(windows), "window")
+        .select("doc_id", F.explode_outer(F.array_distinct(F.concat(*READINGS))).alias("reading"))
+        .join(broadcast_if_small(windows), "reading")
         .groupBy("doc_id", "_item")
         .agg(F.count_distinct("window").alias("windows"))
         .join(broadcast_if_small(sizes), "_item")
@@ -99,8 +136,8 @@ def leaked_items(
     )
 
     # Slots are compared in the few documents found, for the items that have any.
-    slotted = item_windows.where(F.size("slots") > 0).select(
-        "_item", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")
+    slotted = item_windows.where(F.exists("words", _is_slot)).select(
+        "_item", F.col("at").alias("item_at"), F.col("words").alias("item_words"), F.explode("readings").alias("reading")
     )
     spans = item_windows.groupBy("_item").agg((F.max("at") + WINDOW_WORDS).alias("span"))
     suspects = found.join(broadcast_if_small(slotted.select("_item").distinct()), "_item", "left_semi").select("doc_id", "_item")
@@ -112,11 +149,13 @@ def leaked_items(
     offset, half = F.col("at") - F.col("item_at"), F.greatest(F.col("span") / 2, F.lit(1))
     occurrences = [(0, F.lit(0)), (1, offset), (2, F.floor(offset / half)), (3, F.floor(offset / half + 0.5))]
     matches = (
-        _windows_with_slots(texts, "doc_id")
-        .where(F.size("slots") > 0)
-        .join(broadcast_if_small(slotted.join(F.broadcast(spans), "_item")), "window")
+        _placed_windows(texts, "doc_id")
+        .select("doc_id", "at", "words", F.explode("readings").alias("reading"))
+        .join(broadcast_if_small(slotted.join(broadcast_if_small(spans), "_item")), "reading")
         .join(broadcast_if_small(suspects), ["doc_id", "_item"], "left_semi")
-        .withColumn("pairs", F.arrays_zip("item_slots", "slots"))
+        .dropDuplicates(["doc_id", "_item", "at", "item_at"])
+        .withColumn("pairs", F.filter(F.arrays_zip("item_words", "words"), lambda p: _is_slot(p["item_words"])))
+        .withColumn("pairs", F.transform("pairs", lambda p: F.struct(p["item_words"].alias("item"), _plain(p["words"]).alias("found"))))
     )
     places = (
         matches.select("doc_id", "_item", "item_at", F.size("pairs").alias("n")).distinct()
@@ -132,7 +171,7 @@ def leaked_items(
         .select("doc_id", "_item", "place", F.explode("pairs").alias("pair"))
         .groupBy("doc_id", "_item", "place", "pair")
         .count()
-        .groupBy("doc_id", "_item", "place", "pair.item_slots")
+        .groupBy("doc_id", "_item", "place", "pair.item")
         .agg(F.max("count").alias("agreed"), F.sum("count").alias("all"))
         .groupBy("doc_id", "_item", "place")
         .agg(F.sum("agreed").alias("agreed"), F.sum("all").alias("all"))
