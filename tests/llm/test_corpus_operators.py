@@ -212,6 +212,26 @@ def test_licences_are_stated_or_inherited(spark):
     assert licences.file_licences(files.limit(0)).count() == 0
 
 
+def test_licence_statements_wrapped_over_lines(spark):
+    header = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int main() {{}}"""
+    rows = [
+        (1, "a/x.c", header.format(3)),
+        (2, "b/x.c", header.format(2)),
+        (3, "c/COPYING", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright"),
+        (4, "c/d/x.c", "int main() {}"),
+        (5, "e/x.c", header.format(3).replace("GNU General", "GNU Lesser General")),
+    ]
+    files = spark.createDataFrame(rows, "file_id long, path string, text string")
+    got = {r.file_id: r.licence for r in licences.file_licences(files).collect()}
+    assert got == {1: "GPL-3.0", 2: "GPL-2.0", 3: "GPL-3.0", 4: "GPL-3.0", 5: "LGPL-3.0"}
+
+
 def test_pipeline_stages_on_odd_documents(spark):
     import corpus_pipeline
 

@@ -1,7 +1,8 @@
 """The licence of every file of a tree, stated in the file or inherited.
 
-Lines that may state a licence are compared with template lines by the
-cosine of their TF-IDF word vectors; the best match above a threshold gives
+Lines that may state a licence, alone and joined with the lines around them,
+are compared with templates by the cosine of their TF-IDF word vectors, so a
+statement wrapped over lines is found too; the best match above a threshold gives
 a file its own licence. A file without one takes that of the nearest
 directory above it that has a licence file. Directories are resolved once
 each, by joining them with the directories on their path, so a directory
@@ -20,7 +21,11 @@ from pyspark.sql import functions as F
 
 from tidemark.session import broadcast_if_small
 
-# Lines by which common licences are stated in file headers and licence files.
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+# Statements by which common licences are stated in file headers and licence files.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -32,6 +37,16 @@ TEMPLATES = [
     ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("GPL-3.0", _GNU.format("General Public", "3")),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", _GNU.format("General Public", "2")),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0", _GNU.format("Lesser General Public", "3")),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", _GNU.format("Lesser General Public", "2.1")),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", _GNU.format("Affero General Public", "3")),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -42,12 +57,28 @@ TEMPLATES = [
 # Each template has one of these words, so a line without them matches none.
 TELLING_WORDS = r"(?i)licen[cs]e|permission|redistribution"
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
+# A statement is wrapped over at most so many lines, none longer than this.
+WRAPPED_LINES, WRAPPED_WIDTH = 6, 120
 
 
 def terms(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
+def _statements(text: Column) -> Column:
+    """Lines with a telling word, and each run of up to WRAPPED_LINES short lines that has one."""
+    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+
+    def runs(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - (n - 1), F.lit(1)))
+        short = F.filter(starts, lambda i: F.forall(F.slice(lines, i, n), lambda line: F.length(line) <= WRAPPED_WIDTH))
+        return F.transform(short, lambda i: F.array_join(F.slice(lines, i, n), " "))
+
+    every = F.concat(lines, *[runs(n) for n in range(2, WRAPPED_LINES + 1)])
+    telling = F.array_distinct(F.filter(every, lambda line: line.rlike(TELLING_WORDS)))
+    return F.when(text.rlike(TELLING_WORDS), telling).otherwise(F.array().cast("array<string>"))
+
+
 def _weighted(lines: DataFrame, frequencies: DataFrame, templates: int) -> DataFrame:
     """Rows of (line, term, weight) with weights that make each line a unit vector."""
     counted = lines.select("line", F.explode(terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
@@ -64,8 +95,7 @@ def stated_licences(files: DataFrame, least: float = 0.75) -> DataFrame:
     frequencies = rows.select("line", F.explode(F.array_distinct(terms(F.col("line")))).alias("term")).groupBy("term").agg(
         F.count("*").alias("lines")
     )
-    telling = F.array_distinct(F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(TELLING_WORDS)))
-    found = files.select("file_id", "path", telling.alias("lines")).checkpoint()
+    found = files.select("file_id", "path", _statements(F.col("text")).alias("lines")).checkpoint()
 
     # Lines recur in many files: each distinct one is compared once.
     lines = found.select(F.explode("lines").alias("line")).distinct()
