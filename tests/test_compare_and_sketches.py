@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.rows import D
 from tests.support import tables_dir
 from tidemark.operators.compare import changed_columns, delta, except_all, table_diff
 from tidemark.operators.sketches import approx_distinct, approx_quantiles
@@ -116,3 +117,19 @@ def test_steady_state_is_a_fixed_point_and_forecast_keeps_mass(spark):
     forecast = models.plan_mix_forecast(t.registers(), t.subscriptions())
     sums = forecast.groupBy("step").agg(F.sum("share").alias("s")).collect()
     assert len(sums) == 6 and all(abs(r["s"] - 1) < 1e-9 for r in sums)
+
+
+def test_churn_scores_learn_nothing_from_after_the_cut(spark):
+    t = Tables(spark, tables_dir("sf0.01"))
+    journal, cut, end = t.registers(), models.CHURN_CUT, D(2024, 6, 28)
+    scores = {r["id"]: r["churn_probability"] for r in models.churn_scores(journal, t.subscriptions()).collect()}
+    later = F.col("date") > F.lit(cut)
+    changed = journal.withColumn("active", F.when(later, F.lit(False)).otherwise(F.col("active")))
+    again = {r["id"]: r["churn_probability"] for r in models.churn_scores(changed, t.subscriptions()).collect()}
+    assert scores.keys() == again.keys() and all(abs(scores[i] - again[i]) < 1e-9 for i in scores)
+
+    labels = {r["id"]: r["label"] for r in models.churn_training_set(journal, t.subscriptions(), cut, end).select("id", "label").collect()}
+    assert labels.keys() == scores.keys()
+    loss = lambda p: -sum(math.log(p(i) if lost else 1 - p(i)) for i, lost in labels.items()) / len(labels)
+    base = sum(labels.values()) / len(labels)
+    assert loss(lambda i: min(max(scores[i], 1e-9), 1 - 1e-9)) <= loss(lambda i: base) + 0.01

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import D, catalog, line, registers
 from tests.support import tables_dir
-from tidemark.operators.linkage import connected_components, deletion_variants
+from tidemark.operators.linkage import connected_components, deletion_variants, name_clusters
 from tidemark.plans.quality import journal_profile, unmatched_plans
 from tidemark.plans.store_reports import (
     catalog_validate,
@@ -119,3 +119,10 @@ def test_fuzzy_matching_needs_alike_names_and_the_same_contract(spark):
     stored = spark.createDataFrame([], SNAP_DDL)
     found = fuzzy_customer_matching(stored, registers(spark, rows)).collect()
     assert {(r["id"], r["cluster_id"], r["cluster_size"]) for r in found} == {(i, 1000, 3) for i in (1000, 1001, 1002)}
+
+
+def test_customers_left_by_a_far_centre_are_clustered_among_themselves(spark):
+    names = {1: "maria lopez", 2: "mara lopezs", 3: "mara gopezs", 4: "mara gopezs", 5: "john king"}
+    records = spark.createDataFrame([(i, name, "same") for i, name in names.items()], "id long, name_key string, period string")
+    found = sorted(map(tuple, name_clusters(records, ["period"]).collect()))
+    assert found == [(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)]

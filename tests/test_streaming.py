@@ -52,6 +52,23 @@ def two_waves(spark, run_job):
     return df
 
 
+def test_state_and_changes_are_read_from_the_last_fold_on(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 1)
+    cat, run = catalog(spark), new_run_folder(spark, "test-stream-fold")
+    df = two_waves(spark, lambda src: jobs.snapshot_stream(src, cat, f"{run}/out", f"{run}/ck"))
+    state = jobs.read_stream_snapshot(spark, f"{run}/out")
+    assert table_diff(state.select(*SNAPSHOT_FIELDS, "date"), build_state(df, cat).select(*SNAPSHOT_FIELDS, "date")).isEmpty()
+    folds = Files(spark, run).list_dirs(f"{run}/out/_folded")
+    assert len([name for name in folds if name.startswith("epoch=")]) >= 2
+    changes = []
+    for every in (1, 1000):
+        monkeypatch.setattr(jobs, "FOLD_EVERY", every)
+        run = new_run_folder(spark, "test-stream-fold")
+        two_waves(spark, lambda src: jobs.change_feed_stream(src, cat, f"{run}/out", f"{run}/ck"))
+        changes.append(sorted(map(tuple, jobs.read_change_feed(spark, f"{run}/out").collect())))
+    assert changes[0] == changes[1]
+
+
 def test_state_table_survives_restart(spark):
     run = new_run_folder(spark, "test-stream-state")
     cat = catalog(spark)

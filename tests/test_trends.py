@@ -2,8 +2,12 @@
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
 from tests.rows import D, line, registers
 from tidemark.plans.trends import daily_customer_draw
+from tidemark.sources import generate
 
 
 def test_daily_draw_is_uniform_and_repeatable(spark):
@@ -18,3 +22,12 @@ def test_daily_draw_is_uniform_and_repeatable(spark):
     assert all(55 < n < 115 for n in Counter(c for _, c in drawn).values())
     assert drawn == draw(1, journal.union(journal).repartition(5)) != draw(2)
     assert len(daily_customer_draw(journal, k=50).collect()) == 250 * 12
+
+
+def test_large_draws_equal_a_full_sort(spark):
+    pairs = spark.range(0, 40_000).select((F.col("id") % 3).alias("day"), F.expr("id div 3").alias("id"))
+    order = Window.partitionBy("day").orderBy(generate._hash(9, "draw", F.col("day"), F.col("id")), "id")
+    for k in (1, 5_000, 13_333, 50_000):
+        sorted_draw = pairs.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).drop("n")
+        drawn = generate.smallest_hashes(pairs, "day", 9, k)
+        assert drawn.exceptAll(sorted_draw).isEmpty() and drawn.count() == sorted_draw.count()

@@ -31,8 +31,21 @@ def name_clusters(records: DataFrame, evidence: list[str], most_edits: int = 2)
     `records` has id (unique), name_key and the evidence columns, none null.
     Every member's name is within `most_edits` of the name of the cluster's
     centre, its smallest id: likeness to another member is not enough, so
-    clusters do not grow along chains of similar names.
+    clusters do not grow along chains of similar names. Ids that are like a member
+    only are clustered again among themselves, until none is left with a match.
     """
+    clusters, pool = None, records
+    while True:
+        found, pool = _centred(pool, evidence, most_edits)
+        clusters = found if clusters is None else clusters.union(found)
+        if pool.isEmpty():
+            break
+    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return clusters.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+
+
+def _centred(records: DataFrame, evidence: list[str], most_edits: int) -> tuple[DataFrame, DataFrame]:
+    """Clusters (id, cluster_id) around the centres that no other centre claims, and the matched records left over."""
     variants = records.select("id", "name_key", *evidence, F.explode(deletion_variants(F.col("name_key"))).alias("_variant"))
     centers = variants.groupBy("_variant", *evidence).agg(F.min(F.struct("id", "name_key")).alias("center"))
 
@@ -42,22 +55,23 @@ def name_clusters(records: DataFrame, evidence: list[str], most_edits: int = 2)
     links = (
         variants.join(centers, ["_variant", *evidence])
         .where((F.col("id") != F.col("center.id")) & near("name_key", "center.name_key"))
-        .groupBy("id", "name_key")
+        .groupBy("id", "name_key", *evidence)
         .agg(F.min("center").alias("center"))
         .checkpoint()
     )
-    # A centre that is a member elsewhere hands its members on, if they fit there too.
+    # A member of a centre that is itself a member goes to that one's centre, if it fits there.
     above = links.select(F.col("id").alias("_id"), F.col("center").alias("above"))
+    linked = links.select(F.col("id").alias("_linked"))
     members = (
         links.join(above, F.col("center.id") == F.col("_id"), "left")
         .withColumn("center", F.coalesce("above", "center"))
         .where(near("name_key", "center.name_key"))
+        .join(linked, F.col("center.id") == F.col("_linked"), "left_anti")
         .select("id", F.col("center.id").alias("cluster_id"))
+        .checkpoint()
     )
-    roots = members.join(members.select(F.col("id").alias("cluster_id")), "cluster_id", "left_anti").select("id", "cluster_id")
-    every = roots.union(roots.select("cluster_id", "cluster_id").distinct())
-    sizes = every.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return every.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+    clusters = members.union(members.select("cluster_id", "cluster_id").distinct())
+    return clusters, links.drop("center").join(members, "id", "left_anti").checkpoint()
 
 
 def connected_components(edges: DataFrame, src: str = "id", dst: str = "center") -> DataFrame:

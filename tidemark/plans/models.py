@@ -165,13 +165,15 @@ NUMERIC_CHURN_FEATURES = [
 ]
 
 
-def churn_training_set(registers: DataFrame, catalog: DataFrame, cut: dt.date = CHURN_CUT) -> DataFrame:
+def churn_training_set(
+    registers: DataFrame, catalog: DataFrame, cut: dt.date = CHURN_CUT, end: dt.date | None = None
+) -> DataFrame:
     """Eligible ids (active in the state at `cut`) with features and labels.
 
-    The label is 1 when the id's state at the journal's last day is inactive
-    or unknown.
+    The label is 1 when the id's state at `end` (default: the journal's last day)
+    is inactive or unknown.
     """
-    end = scalar(registers.agg(F.max("date")))
+    end = end or scalar(registers.agg(F.max("date")))
     feats = churn_features(registers, catalog, cut).where(F.col("active"))
     final = state_as_of(registers.where(F.col("id").isNotNull()), catalog, end).select(
         "id", F.when(F.col("active"), F.lit(0.0)).otherwise(F.lit(1.0)).alias("label")
@@ -194,13 +196,15 @@ def churn_pipeline() -> Pipeline:
 def churn_scores(registers: DataFrame, catalog: DataFrame, cut: dt.date = CHURN_CUT) -> DataFrame:
     """Churn probability for every id active at `cut`.
 
-    The logistic regression is fitted on the eligible ids with their labels
-    at the journal's end; features use only rows dated on or before the cut.
+    The logistic regression learns at an earlier cut, as long before this one as the
+    journal's end lies after it, which customers are lost by this cut. Rows
+    dated after the cut are never read, except for the journal's last date.
     Training is deterministic (L-BFGS), so scores are reproducible.
     """
-    data = churn_training_set(registers, catalog, cut).checkpoint()
-    model = churn_pipeline().fit(data)
-    scored = model.transform(data)
+    horizon = scalar(registers.agg(F.max("date"))) - cut
+    known = registers.where(F.col("date") <= F.lit(cut))
+    model = churn_pipeline().fit(churn_training_set(known, catalog, cut - horizon, cut).checkpoint())
+    scored = model.transform(churn_features(known, catalog, cut).where(F.col("active")))
     return scored.select("id", vector_to_array("probability")[1].alias("churn_probability"))
 
 

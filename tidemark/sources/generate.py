@@ -6,8 +6,7 @@ For each of N days the generator draws exactly k distinct customer ids from
 the number of tasks or partitions, and no per-row Python runs.
 
 The ids of a day are those with the k smallest hashes of (seed, day, id), so
-every set of k ids is equally likely. Each task keeps only its own k smallest
-per day before anything is exchanged.
+every set of k ids is equally likely.
 """
 
 from __future__ import annotations
@@ -26,6 +25,9 @@ FIRST_TAILS = ["a", "en", "is", "o", "ra", "son", "ta", "us"]
 LAST_HEADS = ["Ash", "Brook", "Crane", "Dale", "Ember", "Frost", "Glen", "Hart", "Iver", "Marsh"]
 LAST_TAILS = ["by", "field", "ford", "ley", "man", "ton", "wood"]
 
+# A day's hashes are counted in 2^12 ranges to find its k smallest.
+RANGE_BITS = 12
+
 
 def _hash(seed: int, salt: str, *cols: Column) -> Column:
     """Non-negative 64-bit hash of the seed, a per-column salt and `cols`."""
@@ -38,9 +40,27 @@ def _pick(values: list[str], h: Column) -> Column:
 
 
 def smallest_hashes(pairs: DataFrame, day: str, seed: int, k: int) -> DataFrame:
-    """Of the distinct pairs (`day`, id), the k per day whose hash with the seed is smallest: a uniform draw."""
-    order = Window.partitionBy(day).orderBy(_hash(seed, "draw", F.col(day), F.col("id")), "id")
-    return pairs.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).drop("_place")
+    """Of the distinct pairs (`day`, id), the k per day whose hash with the seed is smallest: a uniform draw.
+
+    Hashes are first counted in equal ranges. All pairs of the lower ranges are drawn;
+    only those of the range in which the k-th lies are sorted, so no task holds a whole day.
+    """
+    placed = pairs.withColumn("_hash", _hash(seed, "draw", F.col(day), F.col("id"))).withColumn(
+        "_range", F.shiftright("_hash", 62 - RANGE_BITS)
+    )
+    lower = Window.partitionBy(day).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    last = (
+        placed.groupBy(day, "_range")
+        .count()
+        .withColumn("_below", F.coalesce(F.sum("count").over(lower), F.lit(0)))
+        .where(F.col("_below") < k)
+        .groupBy(day)
+        .agg(F.max("_range").alias("_last"), F.max("_below").alias("_below"))
+    )
+    near = placed.join(broadcast_if_small(last), day).where("_range <= _last")
+    order = Window.partitionBy(day, "_range").orderBy("_hash", "id")
+    within = near.where("_range = _last").withColumn("_place", F.row_number().over(order)).where(F.col("_place") + F.col("_below") <= k)
+    return near.where("_range < _last").select(*pairs.columns).union(within.select(*pairs.columns))
 
 
 def generate_journal(

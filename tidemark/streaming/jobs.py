@@ -30,10 +30,11 @@ from pyspark.sql.window import Window
 
 from tidemark.operators.versions import plan_catalog
 from tidemark.plans.intake import split_lines
-from tidemark.schemas import JOURNAL_FIELDS, PAYLOAD_FIELDS, SNAPSHOT_FIELDS, VERSION_ORDER
+from tidemark.schemas import JOURNAL_FIELDS, PAYLOAD_FIELDS, SNAPSHOT_FIELDS, SNAPSHOT_FILE_SCHEMA, VERSION_ORDER
 from tidemark.session import Files
 
 EPOCH_DIGITS = 12
+FOLD_EVERY = 16
 
 
 def epoch_publisher(root: str, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
@@ -74,12 +75,50 @@ def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
+def read_newest_rows(spark: SparkSession, root: str, schema: T.StructType, only: str = "true") -> DataFrame:
+    """The newest row per id of a log, by date, arrival and line, over the rows that fit `only`.
+
+    Reading starts from the last compaction, so its cost follows the number of ids.
+    """
+    folded = [name for name in Files(spark, root).list_dirs(f"{root}/_folded") if name.startswith("epoch=")]
+    log = read_log(spark, root, schema).where(only)
+    if folded:
+        earlier = spark.read.schema(log.drop("epoch").schema).parquet(f"{root}/_folded/{folded[-1]}")
+        log = log.where(F.col("epoch") > int(folded[-1].removeprefix("epoch="))).drop("epoch").unionByName(earlier)
+    order = Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
+    return log.withColumn("_r", F.row_number().over(order)).where("_r = 1").drop("_r", "epoch")
+
+
+def folding(
+    publish: Callable[[DataFrame, int], None], root: str, schema: T.StructType, only: str = "true"
+) -> Callable[[DataFrame, int], None]:
+    """`publish` that also writes down the newest rows per id once in every FOLD_EVERY epochs."""
+
+    def publish_and_fold(batch: DataFrame, epoch_id: int) -> None:
+        publish(batch, epoch_id)
+        if epoch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            newest = read_newest_rows(batch.sparkSession, root, schema, only)
+            epoch_publisher(f"{root}/_folded", _parquet)(newest, epoch_id)
+
+    return publish_and_fold
+
+
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The value of each key from its newest epoch."""
     w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
 
 
+_STATE_SCHEMA = T.StructType(
+    SNAPSHOT_FILE_SCHEMA.fields
+    + [
+        T.StructField("date", T.DateType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------
@@ -195,7 +234,8 @@ def snapshot_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoint:
     per id, the newest row by (date, loaded_at, line_no); a late row older
     than the held one changes nothing. The aggregation combines map-side
     before its shuffle, so a hot customer costs one row per task per batch.
-    Each batch publishes the ids it changed, with their plan attributes.
+    Each batch publishes the ids it changed, with their plan attributes; every few
+    batches the whole state is written down, so that readers need not go further back.
     """
     cat = plan_catalog(catalog)
     valid = source.join(cat.select("subscription"), "subscription", "left_semi")
@@ -209,24 +249,13 @@ def snapshot_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoint:
             "errorifexists"
         ).parquet(path)
 
-    run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(epoch_publisher(out, write)), checkpoint)
+    publish = folding(epoch_publisher(out, write), out, _STATE_SCHEMA)
+    run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
 def read_stream_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The state table: each id's newest published row."""
-    from tidemark.schemas import SNAPSHOT_FILE_SCHEMA
-
-    schema = T.StructType(
-        SNAPSHOT_FILE_SCHEMA.fields
-        + [
-            T.StructField("date", T.DateType()),
-            T.StructField("loaded_at", T.TimestampType()),
-            T.StructField("line_no", T.LongType()),
-        ]
-    )
-    log = read_log(spark, out, schema)
-    w = Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
+    return read_newest_rows(spark, out, _STATE_SCHEMA)
 
 
 _CHANGE_LOG_SCHEMA = (
@@ -273,7 +302,7 @@ def change_feed_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoi
             .withColumn("_repeat", F.col("_copy") | F.col("_known").isNotNull())
             .withColumn("_hour", F.date_trunc("hour", "loaded_at"))
         )
-        held = log.where("record = 'held'").groupBy("id").agg(F.max(line).alias("_held"))
+        held = read_newest_rows(spark, out, schema, "record = 'held'").select("id", line.alias("_held"))
         hours = rows.groupBy("id", "_hour").agg(F.max("line").alias("_newest"))
         earlier = Window.partitionBy("id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
         hours = hours.withColumn("_before", F.max("_newest").over(earlier)).join(held, "id", "left")
@@ -297,7 +326,8 @@ def change_feed_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoi
         )
         feed.union(newest).write.partitionBy("record", "arrival_day").parquet(path)
 
-    run_until_caught_up(source.writeStream.foreachBatch(epoch_publisher(out, write)), checkpoint)
+    publish = folding(epoch_publisher(out, write), out, schema, "record = 'held'")
+    run_until_caught_up(source.writeStream.foreachBatch(publish), checkpoint)
 
 
 def read_change_feed(spark: SparkSession, out: str) -> DataFrame:
