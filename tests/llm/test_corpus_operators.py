@@ -1,7 +1,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -156,6 +156,39 @@ def test_mixture_meets_targets_and_rebuilds_texts(spark):
     assert mix.report().exceptAll(mixture.Mixture(docs, block_words=32).report()).count() == 0
 
 
+def test_mixture_fills_equal_shards_and_meets_small_targets(spark):
+    texts = [(i, prose(i, 300), "large") for i in range(60)] + [(100 + i, prose(i, 10), f"small{i}") for i in range(5)]
+    docs = documents(spark, texts)
+    mix = mixture.Mixture(docs, shards=8)
+    report = mix.report().collect()
+    for r in report:
+        if r.source_size == 10:
+            assert abs(r.taken - r.target) <= 1
+    blocks = mix.shard_blocks().collect()
+    assert len({(b.source, b.shard, b.slot) for b in blocks}) == len(blocks)
+    assert sum(len(b.text.split()) for b in blocks) == sum(r.taken for r in report)
+    sizes = Counter(b.shard for b in blocks)
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 8
+    held = Counter()
+    for r in report:
+        for p in r.places or []:
+            held[p.shard] += p.words
+    written = Counter()
+    for b in blocks:
+        written[b.shard] += len(b.text.split())
+    assert held == written
+
+
+def test_mixture_does_not_depend_on_partitions(spark):
+    docs = documents(spark, [(i, prose(i, 5 + i % 90), f"s{i % 3}") for i in range(400)])
+    reports, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        reports.append(sorted(map(str, mixture.Mixture(docs.repartition(int(partitions))).report().collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert reports[0] == reports[1]
+
+
 def test_mixture_of_odd_documents(spark):
     docs = documents(spark, ODD)
     assert mixture.Mixture(docs).report().count() == len(ODD)
@@ -232,6 +265,41 @@ int main() {{}}"""
     assert got == {1: "GPL-3.0", 2: "GPL-2.0", 3: "GPL-3.0", 4: "GPL-3.0", 5: "LGPL-3.0"}
 
 
+def test_licences_by_identifier_title_paragraph_and_clauses(spark):
+    bsd = "Copyright 2020 A. B.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that:\n"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    apache = (
+        "Copyright 2020 A. B. Licensed under the Apache License, Version 2.0 (the 'License'); you may not use this file "
+        "except in compliance with the License. You may obtain a copy of the License at the address below. Unless required "
+        "by law, software under the License comes without warranties."
+    )
+    stated = {
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "# SPDX-License-Identifier: BSD-2-Clause\ncode": "BSD-2-Clause",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "MIT",
+        "MIT License": "MIT",
+        "The MIT License (MIT)\n\nCopyright": "MIT",
+        apache: "Apache-2.0",
+        bsd: "BSD-2-Clause",
+        bsd + third: "BSD-3-Clause",
+        "word " * 90_000 + "Released under the MIT License." + " word" * 90_000: "MIT",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "ISC",
+        "Licensed under CC BY-SA 4.0".replace(" ", "\n"): "CC-BY-SA-4.0",
+        "The licence plate needs the permission of the office, version 2 of the form": None,
+    }
+    files = spark.createDataFrame([(i, f"{i}/x", text) for i, text in enumerate(stated)], "file_id long, path string, text string")
+    got = {r.file_id: r.licence for r in licences.file_licences(files).collect()}
+    assert got == dict(enumerate(stated.values()))
+
+
+def test_equal_licence_files_of_a_directory_go_to_the_smaller_name(spark):
+    rows = [(1, "a/LICENSE.b", "ISC License"), (2, "a/LICENSE.a", "MIT License"), (3, "a/x", "")]
+    files = spark.createDataFrame(rows, "file_id long, path string, text string")
+    assert {r.file_id: r.licence for r in licences.file_licences(files).collect()}[3] == "MIT"
+
+
 def test_pipeline_stages_on_odd_documents(spark):
     import corpus_pipeline
 

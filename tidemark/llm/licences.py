@@ -1,12 +1,14 @@
 """The licence of every file of a tree, stated in the file or inherited.
 
-Lines that may state a licence, alone and joined with the lines around them,
-are compared with templates by the cosine of their TF-IDF word vectors, so a
-statement wrapped over lines is found too; the best match above a threshold gives
-a file its own licence. A file without one takes that of the nearest
-directory above it that has a licence file. Directories are resolved once
-each, by joining them with the directories on their path, so a directory
-with a third of all files costs no more than any other.
+An SPDX identifier is read as it stands. Other statements are compared with
+templates by the cosine of their TF-IDF word vectors: each word that tells of a
+licence is laid on the first such word of a template, and as many words around it
+as the template has are compared, however they are wrapped over lines and whatever
+stands beside them. Of the templates above a threshold, the one with the
+greatest weight in common gives a file its own licence. A file without one takes
+that of the nearest directory above it that has a licence file. Directories are
+resolved once each, by joining them with the directories on their path, so a
+directory with a third of all files costs no more than any other.
 
 Rules for odd input: a null or empty text states nothing; a file with a null
 path has no directory and inherits nothing; a repeated file_id with the same path is one file;
@@ -16,7 +18,11 @@ smaller name. Columns other than file_id, path and text are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+import re
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import broadcast_if_small
@@ -25,18 +31,18 @@ _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
     "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 )
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted"
 # Statements by which common licences are stated in file headers and licence files.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MIT", "MIT License"),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("ISC", "ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", _GNU.format("General Public", "3")),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("GPL-2.0", _GNU.format("General Public", "2")),
@@ -47,78 +53,106 @@ TEMPLATES = [
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("AGPL-3.0", _GNU.format("Affero General Public", "3")),
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("BSD-2-Clause", _BSD),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission",
+    ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
-# Each template has one of these words, so a line without them matches none.
-TELLING_WORDS = r"(?i)licen[cs]e|permission|redistribution"
+# Each template has one of these words.
+TELLING_WORD = r"licen[cs]ed?|permission|redistribution"
+SPDX = r"SPDX-License-Identifier:\s*\(?([A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*)"
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying|notice)(\..*)?$"
-# A statement is wrapped over at most so many lines, none longer than this.
-WRAPPED_LINES, WRAPPED_WIDTH = 6, 120
+# Characters read on either side of a telling word; no template is longer.
+AROUND = 400
 
 
 def terms(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), "")
 
 
-def _statements(text: Column) -> Column:
-    """Lines with a telling word, and each run of up to WRAPPED_LINES short lines that has one."""
-    lines = F.filter(F.split(text, r"[\r\n]+"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
-
-    def runs(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - (n - 1), F.lit(1)))
-        short = F.filter(starts, lambda i: F.forall(F.slice(lines, i, n), lambda line: F.length(line) <= WRAPPED_WIDTH))
-        return F.transform(short, lambda i: F.array_join(F.slice(lines, i, n), " "))
-
-    every = F.concat(lines, *[runs(n) for n in range(2, WRAPPED_LINES + 1)])
-    telling = F.array_distinct(F.filter(every, lambda line: line.rlike(TELLING_WORDS)))
-    return F.when(text.rlike(TELLING_WORDS), telling).otherwise(F.array().cast("array<string>"))
-
-
-def _weighted(lines: DataFrame, frequencies: DataFrame, templates: int) -> DataFrame:
-    """Rows of (line, term, weight) with weights that make each line a unit vector."""
-    counted = lines.select("line", F.explode(terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
-    weight = F.col("count") * F.log(1 + templates / F.coalesce("lines", F.lit(0.5)))
-    raw = counted.join(F.broadcast(frequencies), "term", "left").select("line", "term", weight.alias("weight"))
-    norms = raw.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return raw.join(norms, "line").select("line", "term", (F.col("weight") / F.col("norm")).alias("weight"))
+def _squares(words: Column) -> Column:
+    return F.aggregate(words, F.lit(0.0), lambda total, word: total + word["weight"] * word["weight"])
+
+
+def _templates(spark: SparkSession) -> tuple[list[dict], dict[str, float]]:
+    """Each template's words, the place of its first telling word and its norm; and the squared weight of each word."""
+    rows = spark.createDataFrame(TEMPLATES, "licence string, line string").select("licence", terms(F.col("line")).alias("words")).collect()
+    held = Counter(word for row in rows for word in set(row.words))
+    weights = {word: math.log(1 + len(rows) / n) for word, n in held.items()}
+    return [
+        {
+            "licence": row.licence,
+            "words": sorted(set(row.words)),
+            "size": len(row.words),
+            "before": next(i for i, word in enumerate(row.words) if re.fullmatch(TELLING_WORD, word)),
+            "norm": math.sqrt(sum(weights[word] ** 2 for word in set(row.words))),
+        }
+        for row in rows
+    ], weights
+
+
+def _best_match(text: Column, templates: list[dict], weights: dict[str, float], least: float) -> Column:
+    """The template that a text states with the greatest common weight: struct of common, cosine and licence."""
+    known = F.create_map(*[F.lit(value) for pair in weights.items() for value in pair])
+    rare = F.lit(math.log(1 + 2 * len(templates)))
+
+    def weighed(part: Column) -> Column:
+        weight = lambda word: F.coalesce(F.try_element_at(known, word), rare)
+        return F.transform(terms(part), lambda word: F.struct(word.alias("word"), weight(word).alias("weight")))
+
+    # Every part but the first begins with a telling word; the blank keeps the first from being one.
+    parts = F.split(F.concat(F.lit(" "), text), rf"(?i)(?<![\p{{L}}\p{{N}}])(?=(?:{TELLING_WORD})(?![\p{{L}}\p{{N}}]))")
+
+    def context(i: Column) -> Column:
+        before = F.right(F.get(parts, i - 1), F.lit(AROUND))
+        after = F.array_join(F.transform(F.slice(parts, i + 1, F.lit(12)), lambda part: F.left(part, F.lit(AROUND))), "")
+        return F.struct(weighed(before).alias("before"), weighed(F.left(after, F.lit(AROUND))).alias("after"))
+
+    def compared(place: Column) -> Column:
+        def match(template: dict) -> Column:
+            begin, rest = F.size(place["before"]) - template["before"], template["size"] - template["before"]
+            words = F.array_distinct(
+                F.concat(
+                    F.slice(place["before"], F.greatest(begin + 1, F.lit(1)), F.lit(template["before"])),
+                    F.slice(place["after"], F.lit(1), F.lit(rest)),
+                )
+            )
+            own = F.lit(template["words"])
+            common = _squares(F.filter(words, lambda word: F.array_contains(own, word["word"])))
+            cosine = common / (F.sqrt(_squares(words)) * template["norm"])
+            return F.struct(common.alias("common"), cosine.alias("cosine"), F.lit(template["licence"]).alias("licence"))
+
+        return F.array(*map(match, templates))
+
+    places = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), context)
+    matches = F.flatten(F.transform(places, compared))
+    return F.when(F.size(parts) > 1, F.array_max(F.filter(matches, lambda match: match["cosine"] >= least)))
 
 
 def stated_licences(files: DataFrame, least: float = 0.75) -> DataFrame:
-    """file_id, path, name of the licence stated in each file's text (or null) and its cosine."""
-    spark = files.sparkSession
-    rows = spark.createDataFrame(TEMPLATES, "licence string, line string")
-    frequencies = rows.select("line", F.explode(F.array_distinct(terms(F.col("line")))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("lines")
-    )
-    found = files.select("file_id", "path", _statements(F.col("text")).alias("lines")).checkpoint()
-
-    # Lines recur in many files: each distinct one is compared once.
-    lines = found.select(F.explode("lines").alias("line")).distinct()
-    templates = (
-        _weighted(rows.select("line"), frequencies, len(TEMPLATES))
-        .join(rows, "line")
-        .select("licence", F.col("line").alias("template"), "term", F.col("weight").alias("other"))
-    )
-    matches = (
-        _weighted(lines, frequencies, len(TEMPLATES))
-        .join(F.broadcast(templates), "term")
-        .groupBy("line", "licence", "template")
-        .agg(F.sum(F.col("weight") * F.col("other")).alias("cosine"))
-        .where(F.col("cosine") >= least)
-        .groupBy("line")
-        .agg(F.max(F.struct("cosine", "licence")).alias("match"))
-    )
+    """file_id, path, name of the licence stated in each file's text (or null) and its cosine (1 for an identifier)."""
+    templates, weights = _templates(files.sparkSession)
+    text = F.col("text")
+    named = F.nullif(F.regexp_replace(F.regexp_extract(text, SPDX, 1), "-(only|or-later)$", ""), F.lit(""))
+    telling = F.when(text.rlike(rf"(?i){TELLING_WORD}"), _best_match(text, templates, weights, least))
+    # A file may be listed more than once; all its rows state the same.
     return (
-        found.select("file_id", "path", F.explode_outer("lines").alias("line"))
-        .join(broadcast_if_small(matches.checkpoint()), "line", "left")
+        files.select("file_id", "path", named.alias("named"), telling.alias("match"))
         .groupBy("file_id", "path")
-        .agg(F.max("match").alias("match"))
-        .select("file_id", "path", "match.licence", "match.cosine")
+        .agg(F.max("named").alias("named"), F.max("match").alias("match"))
+        .select(
+            "file_id",
+            "path",
+            F.coalesce("named", "match.licence").alias("licence"),
+            F.when(F.col("named").isNotNull(), 1.0).otherwise(F.col("match.cosine")).alias("cosine"),
+        )
     )
 
 

@@ -1,11 +1,13 @@
 """Mixing sources to target weights, in blocks of a fixed number of words.
 
 The words of a source are laid end to end and cut into blocks of equal
-length. Each source gets as many slots in the mix as its target needs; a
-multinomial draw deals them to the output shards. A pseudorandom permutation
-of the source's block numbers, one per pass over the source, says which
-block fills which slot, so a block comes again only after all others have
-come. Slots and documents then meet in a join on the block number.
+length, shorter ones for a small source. The mix has as many slots of each
+source as its target needs, and consists of output shards of equal size: a
+multinomial draw from the slots not yet dealt decides how many of each source
+a shard holds. A pseudorandom permutation of the source's block numbers, one per
+pass over the source, says which block fills which slot, so a block comes
+again only after all others have come. Slots and documents then meet in a join
+on the block number, which tells for every taken word its shard and slot.
 
 Only counts and positions move through these steps. No source is handled as
 a whole: positions inside a source are summed per bucket of documents first,
@@ -32,6 +34,12 @@ from tidemark.sources.tables import Tables
 WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (3, 1, 2)
 
+# Documents of a source are summed in this many buckets to find their positions.
+BUCKETS = 4096
+
+# A source has at least this many blocks, if it has as many words.
+LEAST_BLOCKS = 1000
+
 # Slots of one row handed to the permutation step; bounds its memory.
 SLOTS_PER_ROW = 100_000
 
@@ -115,23 +123,30 @@ class Mixture:
         each = [weights[i % len(weights)] for i in range(len(rows))]
         targets = share_out(sizes, each, total_share * sum(sizes), most)
         self.source_rows = [
-            (i, r["source"], size, float(target)) for i, (r, size, target) in enumerate(zip(rows, sizes, targets))
+            (i, r["source"], size, float(target), min(block_words, -(-size // LEAST_BLOCKS)))
+            for i, (r, size, target) in enumerate(zip(rows, sizes, targets))
         ]
         self.sources = spark.createDataFrame(
-            self.source_rows, "source_no int, source string, source_size long, target double"
+            self.source_rows, "source_no int, source string, source_size long, target double, block_words long"
         )
 
     def slots(self) -> DataFrame:
         """source_no, shard, slot, block: which block of a source fills which slot of the mix."""
         rng = np.random.default_rng(self.seed)
-        runs = []
-        for no, _, size, target in self.source_rows:
-            blocks = -(-size // self.block_words)
-            if not blocks:
-                continue
-            dealt = rng.multinomial(round(target * blocks / size), [1 / self.shards] * self.shards)
-            first = np.cumsum(dealt) - dealt
-            runs += [(no, s, int(f), int(n), blocks, self.seed) for s, (f, n) in enumerate(zip(first, dealt)) if n]
+        sources = [(no, -(-size // words), target / size) for no, _, size, target, words in self.source_rows if size]
+        wanted = np.array([round(share * blocks) for _, blocks, share in sources], np.int64)
+        dealt, runs = np.zeros_like(wanted), []
+        for shard in range(self.shards):
+            left = wanted - dealt
+            drawn = left
+            if shard + 1 < self.shards and left.any():
+                drawn = np.minimum(rng.multinomial(left.sum() // (self.shards - shard), left / left.sum()), left)
+            runs += [
+                (no, shard, int(first), int(n), blocks, self.seed)
+                for (no, blocks, _), first, n in zip(sources, dealt, drawn)
+                if n
+            ]
+            dealt = dealt + drawn
         schema = "source_no int, shard int, first long, slots long, blocks long, seed int"
         return (
             self.spark.createDataFrame(runs, schema)
@@ -141,12 +156,11 @@ class Mixture:
 
     def placed(self) -> DataFrame:
         """Documents with source_no, source_size, target, size and `start`, their first word's position in the source."""
-        buckets = 4 * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         sources = broadcast_if_small(self.sources.withColumnRenamed("source", "_source"))
         rows = (
             self.documents.withColumn("size", word_count(F.col("text")))
             .withColumn("_tie", F.xxhash64("text"))
-            .withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "_tie"), F.lit(buckets)))
+            .withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "_tie"), F.lit(BUCKETS)))
             .join(sources, F.col("source").eqNullSafe(F.col("_source")))
             .drop("_source")
         )
@@ -158,38 +172,69 @@ class Mixture:
         return (
             rows.join(offsets, ["source_no", "_bucket"])
             .withColumn("start", F.when(F.col("size") > 0, start))
-            .select("doc_id", "text", "source", "row", "source_no", "source_size", "target", "size", "start")
+            .select(
+                "doc_id", "text", "source", "row", "source_no", "source_size", "target", "block_words", "size", "start"
+            )
         )
 
     def taken(self) -> DataFrame:
-        """source_no, start, taken, runs: per document taken, the words taken and the runs of words with their count."""
-        b = self.block_words
+        """source_no, start, taken, runs: per document taken, the words taken and the runs of words they lie in.
+
+        A run has its first word (`from`), its number of words and the `places` that it fills
+        in the mix, one or two of them, by shard and slot.
+        """
         end = F.col("start") + F.col("size")
         pieces = (
             self.placed()
             .where("size > 0")
-            .select("source_no", "start", "size", F.explode(F.sequence(F.expr(f"start div {b}"), F.expr(f"(start + size - 1) div {b}"))).alias("block"))
-            .withColumn("from", F.greatest(F.col("block") * b, F.col("start")) - F.col("start"))
-            .withColumn("words", F.least((F.col("block") + 1) * b, end) - F.col("start") - F.col("from"))
+            .select("source_no", "start", "size", "block_words", F.explode(F.expr("sequence(start div block_words, (start + size - 1) div block_words)")).alias("block"))
+            .withColumn("from", F.greatest(F.col("block") * F.col("block_words"), F.col("start")) - F.col("start"))
+            .withColumn("words", F.least((F.col("block") + 1) * F.col("block_words"), end) - F.col("start") - F.col("from"))
         )
         # The optimizer takes slots for as small as the source list that they are made from.
-        times = self.slots().groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
+        places = F.array_sort(F.collect_list(F.struct("shard", "slot"))).alias("places")
+        filled = self.slots().groupBy("source_no", "block").agg(places).hint("merge")
         return (
-            pieces.join(times, ["source_no", "block"])
+            pieces.join(filled, ["source_no", "block"])
+            .withColumn("times", F.size("places"))
             .groupBy("source_no", "start")
             .agg(
                 F.sum(F.col("words") * F.col("times")).alias("taken"),
-                F.array_sort(F.collect_list(F.struct("from", "words", "times"))).alias("runs"),
+                F.array_sort(F.collect_list(F.struct("from", "words", "times", "places"))).alias("runs"),
             )
         )
 
     def report(self) -> DataFrame:
-        """doc_id, size, source_size, target and taken (words in the mix, repeats counted) of every document."""
-        taken = self.taken().drop("runs").hint("merge")
+        """doc_id, size, source_size, target, taken (words in the mix, repeats counted) and places of every document.
+
+        `places` says how many of the words stand in which slot of which shard.
+        """
+        places = F.flatten(
+            F.transform(
+                "runs", lambda r: F.transform(r["places"], lambda p: F.struct(p["shard"], p["slot"], r["words"].alias("words")))
+            )
+        )
+        taken = self.taken().select("source_no", "start", "taken", F.array_sort(places).alias("places")).hint("merge")
         return (
             self.placed()
             .join(taken, ["source_no", "start"], "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "places")
+        )
+
+    def shard_blocks(self) -> DataFrame:
+        """The mix itself: shard, slot, source and the text of the block in every slot, for writing shard by shard."""
+        words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+        runs = (
+            self.placed()
+            .join(self.taken().hint("merge"), ["source_no", "start"])
+            .select("source", "source_no", "start", words.alias("words"), F.explode("runs").alias("run"))
+        )
+        piece = F.array_join(F.slice("words", (F.col("run.from") + 1).cast("int"), F.col("run.words").cast("int")), " ")
+        return (
+            runs.select("source", "source_no", "start", piece.alias("piece"), F.explode("run.places").alias("place"))
+            .groupBy("source_no", "place.shard", "place.slot")
+            .agg(F.first("source").alias("source"), F.array_sort(F.collect_list(F.struct("start", "piece"))).alias("pieces"))
+            .select("shard", "slot", "source", F.array_join("pieces.piece", " ").alias("text"))
         )
 
     def mixed_documents(self) -> DataFrame:

@@ -19,7 +19,10 @@ import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from array import array
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import pandas as pd
@@ -68,13 +71,50 @@ def find_secrets(text: str) -> list[Span]:
 
 
 class Layer:
-    """A decoded text and, for each of its characters, the original characters it came from."""
+    """A decoded text, and where in the text above each of its characters comes from.
 
-    def __init__(self, text: str, starts: list[int] | range, ends: list[int] | range):
-        self.text, self.starts, self.ends = text, starts, ends
+    `first` and `last` give, for a character's index, the first and last index above.
+    """
+
+    def __init__(
+        self, text: str, above: Layer | None = None, first: Callable[[int], int] = int, last: Callable[[int], int] = int
+    ):
+        self.text, self.above, self.first, self.last = text, above, first, last
 
     def original(self, start: int, end: int) -> tuple[int, int]:
-        return self.starts[start], self.ends[end - 1]
+        """The stretch of the original text that holds characters `start` to `end` of this one."""
+        layer, end = self, end - 1
+        while layer.above is not None:
+            start, end, layer = layer.first(start), layer.last(end), layer.above
+        return start, end + 1
+
+
+def _decoded_whole(text: str, above: Layer, start: int, end: int) -> Layer:
+    """A layer of which each character comes from all of `start` to `end`."""
+    return Layer(text, above, lambda _: start, lambda _: end - 1)
+
+
+class _Pieces:
+    """A text put together from pieces that are copied or decoded from the text above."""
+
+    def __init__(self):
+        self.texts, self.size = [], 0
+        self.begins, self.firsts, self.lasts = array("q"), array("q"), array("q")
+
+    def add(self, text: str, first: int, last: int = -1) -> None:
+        """`text` from `first` on, character by character, or decoded as a whole from `first` to `last`."""
+        if text:
+            for column, value in ((self.begins, self.size), (self.firsts, first), (self.lasts, last)):
+                column.append(value)
+            self.texts.append(text)
+            self.size += len(text)
+
+    def _place(self, i: int, end: array) -> int:
+        piece = bisect_right(self.begins, i) - 1
+        return end[piece] if self.lasts[piece] >= 0 else self.firsts[piece] + i - self.begins[piece]
+
+    def layer(self, above: Layer) -> Layer:
+        return Layer("".join(self.texts), above, partial(self._place, end=self.firsts), partial(self._place, end=self.lasts))
 
 
 def _unescape(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
@@ -84,21 +124,13 @@ def _unescape(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
         begin = max(text.rfind(c, at, m.start()) for c in " \n\t\r") + 1 or at
         blank = _BLANK.search(text, m.end())
         stop = blank.start() if blank else len(text)
-        out, starts, ends, pos = [], [], [], begin
+        pieces, pos = _Pieces(), begin
         for m in pattern.finditer(text, m.start(), stop):
-            out.append(text[pos : m.start()])
-            starts += layer.starts[pos : m.start()]
-            ends += layer.ends[pos : m.start()]
-            plain = decode(m)
-            out.append(plain)
-            a, b = layer.original(m.start(), m.end())
-            starts += [a] * len(plain)
-            ends += [b] * len(plain)
+            pieces.add(text[pos : m.start()], pos)
+            pieces.add(decode(m), m.start(), m.end() - 1)
             pos = m.end()
-        out.append(text[pos:stop])
-        starts += layer.starts[pos:stop]
-        ends += layer.ends[pos:stop]
-        yield Layer("".join(out), starts, ends)
+        pieces.add(text[pos:stop], pos)
+        yield pieces.layer(layer)
         at = stop
 
 
@@ -156,17 +188,28 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
     yield bytes(piece)
 
 
+def _encodings(data: bytes) -> Iterator[str]:
+    """UTF-8, and UTF-16 where every other byte is mostly zero or a byte-order mark says so."""
+    yield "utf-8"
+    for encoding, zeros, mark in (("utf-16-le", data[1::2], b"\xff\xfe"), ("utf-16-be", data[::2], b"\xfe\xff")):
+        if data.startswith(mark) or 2 * zeros.count(0) > len(zeros):
+            yield encoding
+
+
 def _plain_text(data: bytes, cut: bool = False) -> str | None:
-    """`data` as text, None where it is something else; a `cut` piece may begin and end within a character."""
-    try:
-        if cut:
-            begin = next((i for i, c in enumerate(data[:4]) if c & 0xC0 != 0x80), 0)
-            text = codecs.getincrementaldecoder("utf-8")().decode(data[begin:])
-        else:
-            text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and (text.isprintable() or all(c.isprintable() or c in "\r\n\t" for c in text)) else None
+    """`data` as text, None where it is something else; a `cut` piece may begin and end within a character.
+
+    Text may hold some control characters, but three quarters of it are printable or blank.
+    """
+    for encoding in _encodings(data):
+        try:
+            begin = next((i for i, c in enumerate(data[:4]) if c & 0xC0 != 0x80), 0) if cut and encoding == "utf-8" else 0
+            text = codecs.getincrementaldecoder(encoding)().decode(data[begin:], final=not cut)
+        except UnicodeDecodeError:
+            continue
+        if text and (text.isprintable() or 4 * sum(c.isprintable() or c.isspace() for c in text) >= 3 * len(text)):
+            return text
+    return None
 
 
 def _base64_places(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -202,20 +245,21 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
             data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
         except binascii.Error:
             continue
-        begin, end = layer.original(runs[0][0], runs[-1][1])
+        begin, end = runs[0][0], runs[-1][1]
         packed = False
         for piece in _unpacked(data):
             packed = True
             if text := _plain_text(piece, cut=True):
-                yield Layer(text, [begin] * len(text), [end] * len(text))
+                yield _decoded_whole(text, layer, begin, end)
         text = None if packed else _plain_text(data)
-        if text and text.isascii():
-            places = [i for a, b in runs for i in range(a, b)]
-            first = [places[i * 4 // 3] for i in range(len(text))]
-            last = [places[(i * 8 + 7) // 6] for i in range(len(text))]
-            yield Layer(text, [layer.starts[i] for i in first], [layer.ends[i] for i in last])
+        if text and len(text) == len(data):  # a byte per character
+            places = _Pieces()
+            for a, b in runs:
+                places.add(layer.text[a:b], a)
+            above = places.layer(layer)
+            yield Layer(text, layer, lambda i, at=above: at.first(i * 4 // 3), lambda i, at=above: at.last((i * 8 + 7) // 6))
         elif text:
-            yield Layer(text, [begin] * len(text), [end] * len(text))
+            yield _decoded_whole(text, layer, begin, end)
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -233,14 +277,14 @@ def scan(text: str | None) -> tuple[list[Span], list[Span]]:
     plain = find_secrets(text)
     found = set(plain)
     seen = set()
-    work = [unwrap(Layer(text, range(len(text)), range(1, len(text) + 1)))]
+    work = [unwrap(Layer(text))]
     while work:
         layer = next(work[-1], None)
         if layer is None:
             work.pop()
             continue
         digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-        place = (digest, layer.starts[0], layer.ends[-1])
+        place = (digest, *layer.original(0, len(layer.text)))
         if place not in seen:
             seen.add(place)
             found.update((*layer.original(a, b), kind) for a, b, kind in find_secrets(layer.text))
