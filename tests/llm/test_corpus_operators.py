@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -224,6 +225,20 @@ def test_empty_table_gives_no_token_files(spark, tmp_path):
     assert token_files.token_file_contents(manifest).count() == 0
 
 
+def test_encoder_gives_the_ids_of_whole_texts():
+    """Made-up strings of letters, marks, signs and blanks from many scripts."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(8)
+    common = "aB1 é.,-ß Ω…€’ Ж\n"
+    odd = ["İ", "ı", "\u0307", "\ufb2a", "\ufb1d", "\u05d0\u05b8", "漢", "ｱ", "ﬁ", "²", "ŉ", "\u1c89", "\ua7cb", "🙂", "\u200b", "\u00a0", "\x1c", "\x85", "\u2028", "\u0000", "'s", "İ."]
+    texts = ["Prof. İ. Yılmaz", "(MİLLİ)", "VALİLİĞİ, 2020"]
+    texts += ["".join(rng.choices([*common, *odd], weights=[9] * len(common) + [rng.choice([0, 1])] * len(odd), k=rng.randint(0, 30))) for _ in range(20_000)]
+    texts += ["".join(chr(rng.choice([rng.randrange(32, 0x250), rng.randrange(0x250, 0xD800)])) for _ in range(6)) for _ in range(20_000)]
+    got = token_files.Encoder(tokenizer).encode(pa.array(texts))
+    for text, ids, expected in zip(texts, got, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+        assert ids.tolist() == expected.ids, ascii(text)
+
+
 def test_licences_are_stated_or_inherited(spark):
     rows = [
         (1, "a/LICENSE", "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy"),

@@ -113,22 +113,37 @@ class Encoder:
     A tokenizer that drops white space gives a text the ids of its words one
     after the other. One that also ignores case and separates letters from
     other signs lets words be cut there, which leaves fewer distinct ones.
-    Both are tried out first. Known words are kept, up to a limit.
+    Both are tried out first, the second for every character of the common
+    alphabets; a text with any other character is encoded whole. Known words are
+    kept, up to a limit.
     """
 
     MOST_KNOWN = 300_000
     BATCH_TEXTS = 4096
     SLICE_BYTES = 2 * 1024 * 1024
-    # Characters that the column splitter takes for white space and a tokenizer may not.
-    SEPARATORS = "[\x1c-\x1f]"
+    # Latin, Greek and Cyrillic letters, and punctuation, currency and arrows.
+    COMMON = (range(0xA0, 0x250), range(0x370, 0x530), range(0x1E00, 0x2000), range(0x2010, 0x2200))
     SIGNS = r"([^\p{L}\p{N}\s]+)"
-    # Texts with contractions, combining marks or special tokens keep their words as they are.
-    UNCUT = r"[\p{M}'\x1c-\x1f]|<\|"
+    # Texts with contractions or special tokens keep their words as they are.
+    UNCUT = r"'|<\|"
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.known = tokenizer, {}
         self.by_word = self._same("x y\n\t z", ["x", "y", "z"])
         self.by_sign = self.by_word and self._same("Xyz%,.41é-É", ["xyz", "%,.", "41é", "-", "é"])
+        self.uncommon = self._uncommon()
+
+    def _uncommon(self) -> str:
+        """Pattern of the characters at which words may not be cut as usual."""
+        common = [chr(code) for codes in self.COMMON for code in codes]
+        # Each character between letters, signs, digits and blanks.
+        whole = [f"a{c}b{c}.{c}1{c} {c} {c}{c},{c}" for c in common]
+        words = [text.split() for text in (self._cut(pa.array(whole)) if self.by_sign else pa.array(whole)).to_pylist()]
+        each = iter(self._ids([word for own in words for word in own]))
+        cut = [b"".join(next(each) for _ in own) for own in words]
+        safe = [c for c, ids, parts in zip(common, self._ids(whole), cut) if ids == parts]
+        # Some column functions take the separators 1C to 1F for white space, a tokenizer may not.
+        return "[^\x00-\x1b\x20-\x7f" + "".join(f"\\x{{{ord(c):x}}}" for c in safe) + "]"
 
     def _same(self, text: str, parts: list[str]) -> bool:
         whole, *each = self._ids([text, *parts])
@@ -155,6 +170,14 @@ class Encoder:
         return pc.if_else(pc.match_substring_regex(texts, self.UNCUT), texts, apart)
 
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
+        whole = pc.match_substring_regex(texts, self.uncommon)
+        found = self._encode_words(pc.if_else(whole, "", texts))
+        odd = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        for i, ids in zip(odd, self._ids(texts.take(pa.array(odd)).to_pylist())):
+            found[i] = np.frombuffer(ids, "<u4")
+        return found
+
+    def _encode_words(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.utf8_split_whitespace(self._cut(texts) if self.by_sign else texts)
         words = split.flatten().dictionary_encode()
         ids = self._word_ids(words.dictionary.to_pylist())
@@ -167,8 +190,6 @@ class Encoder:
         out = flat[np.repeat(origin - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)]
         cuts = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
         found = [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-        for i in np.flatnonzero(pc.match_substring_regex(texts, self.SEPARATORS).to_numpy(zero_copy_only=False)):
-            found[i] = np.frombuffer(self._ids([texts[int(i)].as_py()])[0], "<u4")
         return found
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
