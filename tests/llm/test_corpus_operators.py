@@ -42,6 +42,40 @@ def test_near_duplicates_find_planted_groups(spark):
     assert len(set(classes.values())) == 130
 
 
+def _similar_by_hand(texts, least):
+    """Classes of texts joined by pairs of at least this similarity, over all pairs."""
+    hasher, idf = near_duplicates.WordHasher(), np.ones(near_duplicates.IDF_CELLS)
+    sets = [near_duplicates.weighted_shingles(hasher(text), idf) for text in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and near_duplicates.similarity(sets[i], sets[j]) >= least:
+                group = [group[j] if g == group[i] else g for g in group]
+    return group
+
+
+def test_no_pair_of_a_bucket_is_missed_among_loose_variants(spark, monkeypatch):
+    """Made-up variants of one text, too far from each other to be duplicates, some with a near copy."""
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", 40)
+    base = prose(77, 200)
+    loose = [_edited(base, 28, s) for s in range(150)]
+    texts = loose + [_edited(text, 90, s) for s, text in enumerate(loose[:60])]
+    rows = [(i, 1, 1, i, 2) for i in range(len(texts))]
+    crowded = spark.createDataFrame(rows, "id long, band int, value long, next long, texts long")
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    idf = spark.sparkContext.broadcast(np.ones(near_duplicates.IDF_CELLS))
+    own = table.select("id", F.col("id").alias("class"))
+    near_duplicates.ship_package(spark)
+    links = near_duplicates.remaining_links(crowded, own, table, idf, 0.8).collect()
+    group = list(range(len(texts)))
+    for link in links:
+        a, b = group[link.id], group[link.center]
+        group = [b if g == a else g for g in group]
+    same = lambda g: {frozenset(i for i, x in enumerate(g) if x == y) for y in g}
+    expected = _similar_by_hand(texts, 0.8)
+    assert same(group) == same(expected) and 60 < len(same(expected)) < 200
+
+
 def test_near_duplicates_of_odd_documents(spark):
     rows = near_duplicates.duplicate_classes(documents(spark, ODD)).collect()
     classes = defaultdict(set)

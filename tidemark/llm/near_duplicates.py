@@ -7,12 +7,14 @@ says. Each shingle is drawn once, into one of 100 bins, and empty bins borrow
 from full ones, so the cost follows the length of the text. Twenty bands of
 five samples give the candidate buckets.
 
-Within a bucket texts are not paired with each other. Each is compared with
-the bucket's most central text, the one that shares most buckets with others
-and so lies in the middle of a group of variants, and with its neighbour in
-the order of the next band's samples. A comparison fetches both texts and
-keeps the link when their weighted Jaccard similarity is at least 0.8.
-Connected texts form a class.
+Within a bucket texts are first compared with the bucket's most central text,
+the one that shares most buckets with others and so lies in the middle of a
+group of variants, and with their neighbour in the order of the next band's
+samples. A comparison fetches both texts and keeps the link when their weighted
+Jaccard similarity is at least 0.8. Connected texts form a class. This settles
+most buckets. In those that still hold several classes, all texts are compared by
+means of an inverted index, so no link between texts of one bucket is lost;
+large buckets are dealt to several tasks, and only links that join classes leave them.
 
 Texts with the same words are copies: they are grouped first by a hash, and
 one of them stands for all.
@@ -27,7 +29,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,8 @@ from tidemark.sources.tables import Tables
 SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 20, 5
 BINS = BANDS * BAND_SAMPLES
+# Texts that are compared with each other in one task, at most twice as many.
+PART_TEXTS = 250
 # Words are hashed into this many cells to count the documents that have them;
 # the IDF table has this size whatever the corpus.
 IDF_CELLS = 1 << 18
@@ -177,16 +181,83 @@ def _similar_frames(frames: Iterable[pd.DataFrame], idf: Broadcast, least: float
         yield frame.loc[keep, ["id", "center"]]
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """id, center: pairs of texts to compare, from rows of id and bands.
-
-    At most two pairs per text and band, whatever the size of a bucket.
+@cache
+def _hasher() -> WordHasher:
+    """One hasher per Python worker."""
+    return WordHasher()
+
+
+def _joining_links(texts: pd.DataFrame, idf: Broadcast, least: float) -> pd.DataFrame:
+    """Links between classes, from all similar pairs among some texts: a spanning forest of the classes."""
+    texts = texts.drop_duplicates("id")
+    vectors = [weighted_shingles(_hasher()(text), idf.value) for text in texts["text"]]
+    owner = np.repeat(np.arange(len(vectors)), [len(shingles) for shingles, _ in vectors])
+    shingles, weights = (np.concatenate(column) for column in zip(*vectors))
+    total = np.bincount(owner, weights, len(vectors))
+    order = np.argsort(shingles, kind="stable")
+    shingles, weights, owner = shingles[order], weights[order], owner[order]
+
+    classes = texts["class"].to_numpy()
+    joined = {c: c for c in classes}
+
+    def root(c: int) -> int:
+        while joined[c] != c:
+            c = joined[c]
+        return c
+
+    links = []
+    for i, (own, weight) in enumerate(vectors):
+        first = np.searchsorted(shingles, own)
+        count = np.searchsorted(shingles, own, "right") - first
+        places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        common = np.bincount(owner[places], np.minimum(weights[places], np.repeat(weight, count)), len(vectors))
+        for j in np.flatnonzero(common >= least * (total + total[i] - common) - 1e-9):
+            a, b = sorted((root(classes[i]), root(classes[j])))
+            if a != b:
+                joined[b] = a
+                links.append((b, a))
+    return pd.DataFrame(links, columns=["id", "center"], dtype="int64")
+
+
+def remaining_links(members: DataFrame, classes: DataFrame, texts: DataFrame, idf: Broadcast, least: float) -> DataFrame:
+    """id, center: links between classes that share a bucket.
+
+    `members` has the texts of each bucket (band, value, id), `classes` id and class.
     """
+    placed = members.select("band", "value", "id").join(classes, "id")
+    # A bucket of n parts makes a group of every two parts, so each pair of texts meets.
+    mixed = (
+        placed.groupBy("band", "value")
+        .agg(F.min("class").alias("least"), F.max("class").alias("most"), F.ceil(F.count("*") / PART_TEXTS).alias("parts"))
+        .where("least < most")
+        .select("band", "value", "parts")
+    )
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda part: (part != own) | (F.col("parts") == 1))
+    return (
+        placed.join(mixed, ["band", "value"])
+        .select("band", "value", "id", "class", own.alias("own"), F.explode(others).alias("other"))
+        .select("band", "value", "id", "class", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .join(texts.toDF("id", "text"), "id")
+        .groupBy("band", "value", "a", "b")
+        .applyInPandas(partial(_joining_links, idf=idf, least=least), "id long, center long")
+    )
+
+
+def crowded_buckets(texts: DataFrame) -> DataFrame:
+    """The members of buckets with more than one text, from rows of id and bands: band, value, id, next band's value, texts."""
     members = texts.select("id", F.posexplode("bands").alias("band", "value"), "bands").withColumn(
         "next", F.get("bands", (F.col("band") + 1) % BANDS)
     ).drop("bands")
     buckets = members.groupBy("band", "value").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
-    crowded = members.join(buckets, ["band", "value"]).checkpoint()
+    return members.join(buckets, ["band", "value"]).checkpoint()
+
+
+def candidate_links(crowded: DataFrame) -> DataFrame:
+    """id, center: pairs of texts to compare first.
+
+    At most two pairs per text and band, whatever the size of a bucket.
+    """
     central = crowded.groupBy("id").agg(F.sum("texts").alias("shared"))
     centers = (
         crowded.join(central, "id")
@@ -218,7 +289,8 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
         partial(_sketch_frames, idf=idf), "doc_id long, copy binary, bands array<long>"
     ).checkpoint()
     originals = sketches.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")).checkpoint()
-    pairs = candidate_links(originals.select("id", "bands")).checkpoint()
+    crowded = crowded_buckets(originals.select("id", "bands"))
+    pairs = candidate_links(crowded).checkpoint()
 
     asked = pairs.select("id").union(pairs.select("center")).distinct()
     texts = (
@@ -234,9 +306,16 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
         .mapInPandas(partial(_similar_frames, idf=idf, least=least), "id long, center long")
         .checkpoint()
     )
-    components = connected_components(links).select(F.col("node").alias("id"), "component")
-    classes = originals.join(components, "id", "left").select("copy", F.coalesce("component", "id").alias("class_id"))
-    return sketches.join(classes.checkpoint(), "copy").select("doc_id", "class_id")
+    found = originals.select("copy", "id").join(_components(links), "id", "left")
+    classes = found.select("copy", "id", F.coalesce("component", "id").alias("class")).checkpoint()
+    joins = remaining_links(crowded, classes.select("id", "class"), texts, idf, least).checkpoint()
+    merged = _components(joins).withColumnRenamed("id", "class")
+    whole = classes.join(merged, "class", "left").select("copy", F.coalesce("component", "class").alias("class_id"))
+    return sketches.join(whole.checkpoint(), "copy").select("doc_id", "class_id")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("node").alias("id"), "component")
 
 
 def duplicate_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
