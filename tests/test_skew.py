@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import heavy_keys, salted_join
+from tidemark.session import broadcast_if_small
 
 
 def test_salted_join_equals_plain_join_and_spreads_the_heavy_key(spark):
@@ -20,3 +21,13 @@ def test_salted_join_equals_plain_join_and_spreads_the_heavy_key(spark):
     assert key(salted) == key(plain)
     buckets = lines.where("k = 7").select(F.pmod(F.xxhash64("seq"), F.lit(8)).alias("b")).distinct().count()
     assert buckets == 8
+
+
+def test_only_tables_of_a_measured_size_are_broadcast(spark):
+    one = spark.range(1)
+    many = one.select(F.explode(F.sequence(F.lit(1), F.lit(2_000_000))).alias("n"))
+    assert broadcast_if_small(many) is many
+    wide = one.select(F.repeat(F.lit("x"), 1 << 20).alias("text"), F.explode(F.sequence(F.lit(1), F.lit(200))).alias("n"))
+    assert broadcast_if_small(wide) is wide
+    few = one.select(F.explode(F.sequence(F.lit(1), F.lit(20))).alias("n"))
+    assert broadcast_if_small(few) is not few

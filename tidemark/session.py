@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 import zipfile
 
@@ -48,25 +49,34 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of `df` (file sizes for scans; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# Bytes that a dimension may have when it is measured instead of estimated.
+MEASURED_BYTE_LIMIT = 128 * 1024 * 1024
+
+# Plan nodes that can return more than they read, which the optimizer's estimates leave out.
+_GROWING = re.compile(r"\b(Generate|Expand|MapInPandas|MapInArrow|FlatMap\w+)\b")
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of `df` (file sizes for scans; no job runs); None if its plan may add rows."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return None if _GROWING.search(plan.toString()) else int(str(plan.stats().sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast only after checking that it is small.
 
     The optimizer's size estimate decides first (for a scan it is the size
-    of the files); when it is unknown or above the byte limit, the rows are
-    counted, each task its own. A large table is returned unmarked and the
-    join falls back to a shuffle (where adaptive execution can still split
-    skewed keys).
+    of the files); when it is unknown or above the byte limit, the rows and
+    their bytes are counted, each task its own. A large table is returned
+    unmarked and the join falls back to a shuffle (where adaptive execution can
+    still split skewed keys).
     """
-    if estimated_bytes(df) <= BROADCAST_BYTE_LIMIT:
-        return F.broadcast(df)
-    if df.count() <= max_rows:
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate <= BROADCAST_BYTE_LIMIT:
         return F.broadcast(df)
-    return df
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, measured = df.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and measured <= MEASURED_BYTE_LIMIT else df
 
 
 def scalar(df: DataFrame):
