@@ -171,6 +171,8 @@ class Encoder:
 
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         whole = pc.match_substring_regex(texts, self.uncommon)
+        if not pc.any(whole).as_py():
+            return self._encode_words(texts)
         found = self._encode_words(pc.if_else(whole, "", texts))
         odd = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
         for i, ids in zip(odd, self._ids(texts.take(pa.array(odd)).to_pylist())):
