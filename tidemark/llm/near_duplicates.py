@@ -225,12 +225,20 @@ def remaining_links(members: DataFrame, classes: DataFrame, texts: DataFrame, id
     `members` has the texts of each bucket (band, value, id), `classes` id and class.
     """
     placed = members.select("band", "value", "id").join(classes, "id")
+    # Of buckets with the same members, as similar texts share them in several bands, one is enough.
     # A bucket of n parts makes a group of every two parts, so each pair of texts meets.
     mixed = (
         placed.groupBy("band", "value")
-        .agg(F.min("class").alias("least"), F.max("class").alias("most"), F.ceil(F.count("*") / PART_TEXTS).alias("parts"))
+        .agg(
+            F.min("class").alias("least"),
+            F.max("class").alias("most"),
+            F.count("*").alias("texts"),
+            F.bit_xor(F.xxhash64("id")).alias("members"),
+        )
         .where("least < most")
-        .select("band", "value", "parts")
+        .groupBy("texts", "members")
+        .agg(F.min(F.struct("band", "value")).alias("bucket"))
+        .select("bucket.band", "bucket.value", F.ceil(F.col("texts") / PART_TEXTS).alias("parts"))
     )
     own = F.pmod(F.xxhash64("id"), F.col("parts"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda part: (part != own) | (F.col("parts") == 1))
