@@ -45,6 +45,23 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("date", "file_name", "line_no", "line", "reason")
 
 
+def file_inventory(lines: DataFrame) -> DataFrame:
+    """Every delivered file with its lines, bad and repeated ones, and hours from its day's start to arrival.
+
+    Lines are first counted per number, so a large file is spread over many tasks.
+    """
+    file = ["date", "file_name", "loaded_at"]
+    numbered = raw.with_parsed_fields(lines).groupBy(*file, "line_no").agg(
+        F.count("*").alias("lines"), F.count("reason").alias("bad")
+    )
+    lag = F.floor((F.unix_micros("loaded_at") - F.unix_date("date") * F.lit(86_400_000_000)) / 3_600_000_000)
+    return numbered.groupBy(*file).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("bad").alias("quarantined_lines"),
+        (F.sum("lines") - F.count("line_no")).alias("repeated_lines"),
+    ).withColumn("lag_hours", lag.cast("long"))
+
+
 def good_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of the lines that are not quarantined, with arrival columns."""
     parsed = raw.with_parsed_fields(lines)
@@ -214,6 +231,11 @@ def json_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_text(store.history())
 
 
+def journal_file_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files with their line counts and arrival lag."""
+    return file_inventory(Tables(spark, tables_dir).register_lines())
+
+
 def journal_to_parquet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines into a typed, date-partitioned Parquet journal; read it back."""
     root = new_run_folder(spark, "journal-parquet")
@@ -344,6 +366,13 @@ JOURNAL_QUARANTINE_SQL = f"""
 SELECT date, file_name, line_no, line, reason FROM ({_REASONED}) WHERE reason IS NOT NULL
 """
 
+JOURNAL_FILE_INVENTORY_SQL = f"""
+SELECT date, file_name, loaded_at, count(*) AS lines, count(reason) AS quarantined_lines,
+       count(*) - count(DISTINCT line_no) AS repeated_lines,
+       CAST(floor((epoch_us(loaded_at) - epoch_us(CAST(date AS TIMESTAMP))) / 3600000000) AS BIGINT) AS lag_hours
+FROM ({_REASONED}) GROUP BY date, file_name, loaded_at
+"""
+
 JOURNAL_TO_PARQUET_SQL = f"""
 SELECT DISTINCT ON (file_name, line_no) id, active, subscription, customer_first_name, customer_last_name, cost,
        start_date, end_date, date, loaded_at, file_name, line_no

@@ -2,6 +2,7 @@
 
 - `plan_cost_by_month`: exact cost quantiles per plan and month.
 - `catalog_history`: what changed from each published catalog to the next.
+- `journal_enrich_as_of`: journal lines with the plan attributes of their own day.
 - `daily_customer_draw`: a uniform random set of customers per journal day.
 """
 
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.functions.dates import utc_day
 from tidemark.functions.maps import canonical_map_json, canonical_map_sql
 from tidemark.plans.history import SCD2_HISTORY_SQL, journal_days, valid_versions
+from tidemark.schemas import VERSION_ORDER
 from tidemark.session import broadcast_if_small
 from tidemark.sources.generate import smallest_hashes
 from tidemark.sources.tables import Tables
@@ -78,6 +81,39 @@ def catalog_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def catalogs_in_force(registers: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each journal day, the catalog published last before that day ended (UTC).
+
+    Days before the first catalog are absent.
+    """
+    journal = registers.select("date", F.lit(None).cast("timestamp").alias("published_at")).distinct()
+    published = versions.groupBy(utc_day("published_at").alias("date")).agg(F.max("published_at").alias("published_at"))
+    # One row per day and publication: a global order over a calendar-sized table.
+    so_far = Window.orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    days = journal.withColumn("_journal", F.lit(True)).unionByName(published.withColumn("_journal", F.lit(False)))
+    return (
+        days.withColumn("published_at", F.max("published_at").over(so_far))
+        .where("_journal and published_at is not null")
+        .select("date", "published_at")
+    )
+
+
+def journal_enrich_as_of(registers: DataFrame, versions: DataFrame) -> DataFrame:
+    """Journal lines with their plan's attributes from the catalog in force on their day.
+
+    Lines whose plan that catalog lacks are absent. Each line gets its catalog through
+    the table of days, so both joins are on equal keys; large catalogs join by shuffle.
+    """
+    in_force = broadcast_if_small(catalogs_in_force(registers, versions))
+    plans = versions.select("published_at", "subscription", "numberOfChannels", canonical_map_json("extras").alias("extras"))
+    return (
+        registers.select(*VERSION_ORDER, "id", "subscription")
+        .join(in_force, "date")
+        .join(broadcast_if_small(plans), ["published_at", "subscription"])
+        .select(*VERSION_ORDER, "id", "subscription", "published_at", "numberOfChannels", "extras")
+    )
+
+
 def daily_customer_draw(registers: DataFrame, k: int = 100, seed: int = 42) -> DataFrame:
     """For every journal day, k distinct customers, each set equally likely.
 
@@ -100,6 +136,12 @@ def catalog_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_history(Tables(spark, tables_dir).table("catalog_versions"))
 
 
+def journal_enrich_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The journal with each plan as it was offered on the line's day."""
+    t = Tables(spark, tables_dir)
+    return journal_enrich_as_of(t.registers(), t.table("catalog_versions"))
+
+
 def daily_customer_draw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """100 random customers for every journal day."""
     return daily_customer_draw(Tables(spark, tables_dir).registers())
@@ -126,3 +168,12 @@ d AS (SELECT coalesce(new.version, old.version + 1) AS version, coalesce(new.sub
 SELECT n.version, published_at, coalesce(change, 'none') AS change, subscription, old_channels, new_channels, old_extras, new_extras
 FROM n LEFT JOIN d ON n.version = d.version
 """
+
+JOURNAL_ENRICH_AS_OF_SQL = f"""
+WITH f AS (SELECT date, max(published_at) AS published_at
+           FROM (SELECT DISTINCT date FROM registers) JOIN (SELECT DISTINCT published_at FROM catalog_versions)
+             ON published_at AT TIME ZONE 'UTC' < date + INTERVAL 1 DAY
+           GROUP BY date)
+SELECT date, loaded_at, line_no, id, subscription, published_at, numberOfChannels, {canonical_map_sql("extras")} AS extras
+FROM registers JOIN f USING (date) JOIN catalog_versions USING (published_at, subscription)
+"""
