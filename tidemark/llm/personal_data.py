@@ -3,20 +3,26 @@
 Strict patterns find e-mail addresses, IP addresses, card numbers that pass
 the check digit and international phone numbers; these are always reported.
 Looser generators then propose further spans, which may overlap: spelled-out
-addresses and digit groups of any layout. Gradient-boosted trees score each
-proposal from its format and the words around it. Per kind, a threshold set
-on held-out examples decides, and of overlapping spans the likeliest stays.
+e-mail addresses, defanged and version 6 IP addresses, and digit groups of any
+layout. Gradient-boosted trees score each proposal from its format and the
+words around it. Per kind, a threshold set on other passages decides, and of
+overlapping spans the likeliest stays.
 
-The trees are fitted when a job starts, on a fixed number of made-up examples,
-so no text of the corpus is needed and reruns agree.
+The trees learn when a job starts: made-up personal data and look-alikes (order
+numbers, dates, versions, ...) are placed into passages of the corpus itself, so the
+context is real. The passages come from a sample of at most `SAMPLE` documents,
+chosen by a hash of their ids, so reruns agree. Half of them train the trees, the
+other half sets the thresholds.
 
 Rules for odd input: a null or empty text has no findings; any doc_id, null
-or repeated, yields one row per input row; other columns are ignored.
+or repeated, yields one row per input row; other columns are ignored. Without any
+text to learn from, the examples stand alone.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -24,6 +30,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import ship_package
 from tidemark.sources.tables import Tables
@@ -37,15 +44,27 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_SPELLED = re.compile(r"\b[\w.+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[\w-]{1,64}(?:\s?(?:[\[(]\s?dot\s?[\])]|\.)\s?[\w-]{1,64}){1,4}", re.I)
-_DIGITS = re.compile(r"(?<![\w.+(/-])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,18}(?![\w/]|[.-][0-9])")
+SAMPLE, PASSAGE = 600, 400  # documents to learn from, and characters taken of each
+
+_AT_SIGN = re.compile(r"[\[({<]\s?at\s?[\])}>]\s?", re.I)
+_DOT = r"(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s|\.)"
+_LOOSE_DOMAIN = re.compile(rf"[\w-]{{1,64}}(?:{_DOT}[\w-]{{1,64}}){{1,4}}", re.I)
+_WORDS_ONLY = re.compile(r"[\w.+-]{1,64} at [\w-]{1,64}(?: dot [\w-]{1,64}){1,4}", re.I)
+_DEFANGED = re.compile(r"(?<![\w.])[0-9]{1,3}(?:\s?(?:[\[(](?:\.|dot)[\])]|\.)\s?[0-9]{1,3}){3}(?![\w.]*[0-9])")
+_COLONS = re.compile(r":[0-9A-Fa-f]{0,4}:")
+_HEX = frozenset("0123456789abcdefABCDEF:")
+_DIGITS = re.compile(r"(?<![\w.+(/-])[+(]?[0-9](?:[\x20()./-]{0,3}[0-9]){6,18}(?![\w/]|[.-][0-9])")
 _CUES = (
-    re.compile(r"mail|contact|write", re.I),
-    re.compile(r"\bip\b|host|server|address", re.I),
-    re.compile(r"card|credit|visa|payment", re.I),
-    re.compile(r"phone|call|tel\b|mobile|fax", re.I),
+    re.compile(r"mail|contact|write|reach|send", re.I),
+    re.compile(r"\bip\b|host|server|address|\blog|client|connect|ping", re.I),
+    re.compile(r"card|credit|visa|payment|paid|charge|debit", re.I),
+    re.compile(r"phone|call|tel\b|mobile|fax|dial|ring|\bcell\b|whatsapp|\bsms\b|text me", re.I),
+)
+_OTHER_CUE = re.compile(
+    r"order|invoice|version|is[bs]n|date|total|number|serial|\bid\b|part|lot\b|ref|article|item|model|batch|ticket|page|release",
+    re.I,
 )
-_OTHER_CUE = re.compile(r"order|invoice|version|isbn|date|total|number|serial|id\b", re.I)
+_DATE = re.compile(r"(?:19|20)[0-9]{2}[-/. ][01]?[0-9][-/. ][0-3]?[0-9]|[0-3]?[0-9][-/. ][0-3]?[0-9][-/. ](?:19|20)[0-9]{2}")
 
 Span = tuple[int, int, int]  # start, end, index into KINDS
 
@@ -85,9 +104,43 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _spelled_addresses(text: str) -> Iterator[Span]:
+    for m in _AT_SIGN.finditer(text):
+        end = m.start() - (text[m.start() - 1 : m.start()] == " ")
+        begin = end
+        while begin and text[begin - 1] in _LOCAL_PART and end - begin < 64:
+            begin -= 1
+        domain = _LOOSE_DOMAIN.match(text, m.end())
+        if begin < end and domain:
+            yield begin, domain.end(), EMAIL
+    if " dot " in text:
+        yield from ((m.start(), m.end(), EMAIL) for m in _WORDS_ONLY.finditer(text))
+
+
+def _loose_addresses(text: str) -> Iterator[Span]:
+    if any(sign in text for sign in ("[.]", "(.)", "[dot]", "(dot)", " . ")):
+        yield from ((m.start(), m.end(), IP) for m in _DEFANGED.finditer(text) if max(map(int, re.findall("[0-9]+", m[0]))) < 256)
+    free = 0
+    for m in _COLONS.finditer(text):
+        if m.start() < free:
+            continue
+        begin, free = m.start(), m.end()
+        while begin and text[begin - 1] in _HEX and m.start() - begin < 40:
+            begin -= 1
+        while free < len(text) and text[free] in _HEX:
+            free += 1
+        word_around = text[begin - 1 : begin].isalnum() or text[free : free + 1].isalnum()
+        if not word_around and 4 <= free - begin <= 39:
+            try:
+                ipaddress.IPv6Address(text[begin:free])
+            except ValueError:
+                continue
+            yield begin, free, IP
+
+
 def proposals(text: str) -> list[Span]:
     """Spans that may be personal data; one stretch can be proposed as several kinds."""
-    found = [(m.start(), m.end(), EMAIL) for m in _SPELLED.finditer(text)] if "at" in text else []
+    found = [*_spelled_addresses(text), *_loose_addresses(text)]
     for m in _DIGITS.finditer(text):
         n = len(_digits(m[0]))
         found += [(m.start(), m.end(), CARD)] * (12 <= n) + [(m.start(), m.end(), PHONE)] * (n <= 15)
@@ -97,66 +150,124 @@ def proposals(text: str) -> list[Span]:
 def span_features(text: str, span: Span) -> list[float]:
     """Format and context of a proposed span, as numbers."""
     start, end, kind = span
-    inside, before = text[start:end], text[max(0, start - 40) : start]
+    inside, before, after = text[start:end], text[max(0, start - 30) : start], text[end : end + 20]
     groups = [len(g) for g in re.findall("[0-9]+", inside)] or [0]
     digits = _digits(inside)
+    cues = [m.end() for m in _CUES[kind].finditer(before)]
+    others = [m.end() for m in _OTHER_CUE.finditer(before)]
     return [
         kind,
         len(digits),
         len(groups),
         max(groups),
+        min(groups),
         groups[-1],
-        inside.startswith("+"),
-        "(" in inside,
-        inside.count("."),
-        inside.count("/"),
-        inside.count("-"),
+        inside[0] in "+(",
+        digits[:1] == "0",
+        *[inside.count(sign) for sign in "./- :"],
+        bool(_DATE.fullmatch(inside)),
         kind == CARD and passes_luhn(digits),
-        bool(_CUES[kind].search(before)),
-        bool(_OTHER_CUE.search(before)),
+        # The nearer cue tells what a number is.
+        (max(cues, default=-1) > max(others, default=-1)) - (max(others, default=-1) > max(cues, default=-1)),
+        bool(_CUES[kind].search(after)),
+        sum("0" <= c <= "9" for c in before + after) // 5,
     ]
 
 
-def training_examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of made-up spans: personal data in loose layouts, and dates, orders, versions and amounts."""
-    rng = np.random.default_rng(seed)
+def made_up_value(rng: np.random.Generator) -> tuple[int | None, str, str]:
+    """A made-up lead-in and value, and the value's kind, or None for a look-alike."""
     number = lambda n: "".join(map(str, rng.integers(0, 10, n)))
     pick = lambda *options: options[rng.integers(len(options))]
+    word = lambda: "".join(pick(*"bdfglmnprst") + pick(*"aeiou") for _ in range(rng.integers(1, 4)))
 
-    def card() -> str:
-        body = "4" + number(14)
-        digits = next(body + str(d) for d in range(10) if passes_luhn(body + str(d)))
-        sign = pick(".", "/", " ", "-", "")
+    def card(valid: bool) -> str:
+        body = pick("4", "5", "37", "6011") + number(14)
+        body = body[:15]
+        digits = next(body + str(d) for d in range(10) if passes_luhn(body + str(d)) == valid)
+        sign = pick(".", "/", " - ", "-", " ", "")
         return sign.join(digits[i : i + 4] for i in range(0, 16, 4))
 
-    makers = [
-        (1, EMAIL, lambda: f"ann{number(2)} (at) mail{number(1)} {pick('dot', '[dot]', '(dot)')} org".replace(" dot ", " (dot) ")),
-        (1, CARD, card),
-        (1, PHONE, lambda: pick(f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}-{number(3)}-{number(4)}")),
-        (1, PHONE, lambda: f"0{number(3)}/{number(7)}"),
-        (0, CARD, lambda: number(int(rng.integers(12, 20)))),
-        (0, PHONE, lambda: number(int(rng.integers(7, 16)))),
-        (0, PHONE, lambda: f"20{number(2)}-{number(2)}-{number(2)}"),
-        (0, PHONE, lambda: f"{number(2)}.{number(2)}.20{number(2)}"),
-        (0, PHONE, lambda: f"{number(1)}.{number(2)}.{number(4)}.{number(2)}"),
-        (0, CARD, lambda: f"{number(5)}-{number(5)}-{number(5)}"),
-    ]
-    cues = {EMAIL: "mail me at", CARD: "my card is", PHONE: "please call"}
+    def email() -> str:
+        left, right = pick(("(", ")"), ("[", "]"), ("{", "}"))
+        gap = pick("", " ")
+        dot = pick(".", f"{gap}{left}dot{right}{gap}", " dot ")
+        return f"{word()}{pick('', '.', '_')}{word()}{gap}{left}at{right}{gap}{word()}{dot}{pick('org', 'com', 'net', 'de')}"
+
+    def phone() -> str:
+        sign = pick("-", " ", ".", "/")
+        return pick(
+            f"({number(3)}) {number(3)}{sign}{number(4)}",
+            f"{number(3)}{sign}{number(3)}{sign}{number(4)}",
+            f"0{number(int(rng.integers(2, 5)))}{pick(' ', '/', '-')}{number(int(rng.integers(5, 9)))}",
+            f"0{number(3)} {number(2)} {number(2)} {number(2)}",
+        )
+
+    def address() -> str:
+        dot = pick("[.]", "(.)", "[dot]", " . ")
+        return pick(
+            dot.join(str(n) for n in rng.integers(0, 256, 4)),
+            ":".join(f"{n:x}" for n in rng.integers(0, 65536, 8)),
+            f"2001:db8:{rng.integers(1, 65536):x}::{rng.integers(1, 65536):x}",
+        )
+
+    other = lambda: pick(
+        number(int(rng.integers(7, 20))),
+        f"20{number(2)}-{rng.integers(1, 13):02}-{rng.integers(1, 29):02}",
+        f"{rng.integers(1, 29):02}.{rng.integers(1, 13):02}.20{number(2)}",
+        f"{number(1)}.{number(2)}.{number(4)}.{number(2)}",
+        f"{number(5)}-{number(5)}-{number(5)}",
+        f"{number(3)}-{number(3)}-{number(4)}",
+        f"978-{number(1)}-{number(4)}-{number(4)}-{number(1)}",
+        f"{number(3)} {number(3)} {number(3)}",
+        f"{number(4)}/{number(5)}",
+        f"{pick('a', 'be', 'dead')}::{pick('b', 'add', 'f')}",
+        card(False),
+    )
+    plain = pick("", "and ", "see ", "is ", "with ")
+    leads = {
+        EMAIL: pick("mail me at ", "contact: ", "write to ", "reach us: "),
+        IP: pick("ip ", "host ", "server at ", "client ", "log from "),
+        CARD: pick("my card is ", "credit card ", "visa ", "paid with "),
+        PHONE: pick("call ", "phone: ", "tel ", "mobile ", "fax ", "ring us on "),
+    }
+    if rng.random() < 0.5:
+        return None, pick("order ", "invoice ", "part ", "isbn ", "version ", "ref. ", "lot ", "serial no ", "item ", plain), other()
+    kind = int(rng.integers(len(KINDS)))
+    value = (email, address, lambda: card(True), phone)[kind]()
+    # A bare ten-digit group is personal only if the words say so; spelled-out addresses speak for themselves.
+    return kind, leads[kind] if kind == PHONE or rng.random() < 0.6 else plain, value
+
+
+def training_examples(passages: list[str], count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the spans proposed where made-up values stand in real passages."""
+    rng = np.random.default_rng(seed)
     rows, labels = [], []
-    for _ in range(count):
-        label, kind, make = makers[rng.integers(len(makers))]
-        cue = cues[kind] if rng.random() < (0.5 if label else 0.05) else pick("order", "invoice", "of the", "and", "version")
-        inside = make()
-        text = f"it was {cue} {inside} then"
-        rows.append(span_features(text, (text.index(inside), text.index(inside) + len(inside), kind)))
-        labels.append(label)
-    return np.array(rows, float), np.array(labels)
+    for n in range(count):
+        kind, lead, value = made_up_value(rng)
+        passage = passages[n % len(passages)] if passages else ""
+        at = passage.find(" ", int(rng.integers(len(passage) + 1))) + 1
+        start = at + len(lead)
+        text = f"{passage[:at]}{lead}{value} {passage[at:]}"
+        for span in proposals(text):
+            if span[0] < start + len(value) and start < span[1]:
+                rows.append(span_features(text, span))
+                labels.append(span == (start, start + len(value), kind))
+    return np.array(rows, float), np.array(labels, float)
+
+
+def sample_passages(documents: DataFrame, count: int = SAMPLE, length: int = PASSAGE) -> list[str]:
+    """A passage of at most `length` characters from each of `count` documents, both chosen by a hash of the id."""
+    place = f"cast(1 + pmod(xxhash64(doc_id), greatest(char_length(text) - {length}, 1)) as int)"
+    passages = documents.where("text <> ''").select(
+        F.xxhash64("doc_id", F.lit("sample")).alias("order"), F.expr(f"substring(text, {place}, {length})").alias("passage")
+    )
+    return [row.passage for row in passages.orderBy("order", "passage").limit(count).collect()]
 
 
 class BoostedTrees:
     """Logistic gradient boosting with small regression trees."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 3, rate: float = 0.3):
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 3, rate: float = 0.3):
         self.rate, self.trees = rate, []
         score = np.zeros(len(rows))
         for _ in range(trees):
@@ -190,11 +301,12 @@ class BoostedTrees:
 
 
 class SpanModel:
-    """Trees and, per kind, the least score whose selection is right in `precision` of held-out examples."""
+    """Trees and, per kind, the least score whose selection is right in `precision` of examples in other passages."""
 
-    def __init__(self, examples: int = 3000, precision: float = 0.98, seed: int = 23):
-        self.trees = BoostedTrees(*training_examples(examples, seed))
-        rows, labels = training_examples(examples, seed + 1)
+    def __init__(self, passages: Iterable[str] = (), examples: int = 4000, precision: float = 0.98, seed: int = 23):
+        passages = list(passages)
+        self.trees = BoostedTrees(*training_examples(passages[::2], examples, seed))
+        rows, labels = training_examples(passages[1::2], examples, seed + 1)
         scores = self.trees.probability(rows)
         self.least = {}
         for kind in range(len(KINDS)):
@@ -202,7 +314,10 @@ class SpanModel:
             order = np.argsort(-scores[own])
             right = np.cumsum(labels[own][order]) / np.arange(1, own.sum() + 1)
             good = np.flatnonzero(right >= precision)
-            self.least[kind] = max(0.5, scores[own][order][good[-1]]) if len(good) else np.inf
+            if len(good) and good[-1] == own.sum() - 1:
+                self.least[kind] = 0.5  # right even with everything selected
+            else:
+                self.least[kind] = max(0.5, scores[own][order][good[-1]]) if len(good) else np.inf
 
     def select(self, text: str, taken: list[Span]) -> list[Span]:
         """Proposed spans that pass and overlap neither `taken` nor a likelier one."""
@@ -245,7 +360,8 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     """
     ship_package(documents.sparkSession)
     schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
-    return documents.select("doc_id", "text").mapInPandas(partial(_span_frames, model=SpanModel()), schema)
+    model = SpanModel(sample_passages(documents))
+    return documents.select("doc_id", "text").mapInPandas(partial(_span_frames, model=model), schema)
 
 
 def personal_spans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
