@@ -256,11 +256,17 @@ def training_examples(passages: list[str], count: int, seed: int) -> tuple[np.nd
 
 
 def sample_passages(documents: DataFrame, count: int = SAMPLE, length: int = PASSAGE) -> list[str]:
-    """A passage of at most `length` characters from each of `count` documents, both chosen by a hash of the id."""
+    """A passage of at most `length` characters from each of `count` documents, both chosen by a hash of the id.
+
+    Only documents whose hash lies in the lowest range, sized to hold about twice as
+    many as needed, are sorted, so the driver receives as much from any number of tasks.
+    """
+    share = min(1.0, 2 * count / max(1, documents.count()))
+    highest = min(2**63 - 1, int(share * 2**64) - 2**63)
     place = f"cast(1 + pmod(xxhash64(doc_id), greatest(char_length(text) - {length}, 1)) as int)"
     passages = documents.where("text <> ''").select(
         F.xxhash64("doc_id", F.lit("sample")).alias("order"), F.expr(f"substring(text, {place}, {length})").alias("passage")
-    )
+    ).where(F.col("order") <= F.lit(highest))
     return [row.passage for row in passages.orderBy("order", "passage").limit(count).collect()]
 
 
