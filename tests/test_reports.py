@@ -126,3 +126,16 @@ def test_customers_left_by_a_far_centre_are_clustered_among_themselves(spark):
     records = spark.createDataFrame([(i, name, "same") for i, name in names.items()], "id long, name_key string, period string")
     found = sorted(map(tuple, name_clusters(records, ["period"]).collect()))
     assert found == [(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)]
+
+
+def test_linking_many_names_broadcasts_little(spark):
+    # Made-up names; only the last two are alike.
+    letters = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    name = F.when(F.col("id") == 6000, "ann example lee").when(F.col("id") == 6001, "ann exampel lee").otherwise(letters)
+    records = spark.range(6002).select("id", name.alias("name_key"), F.lit(1).alias("period")).checkpoint()
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        found = sorted(map(tuple, name_clusters(records, ["period"]).collect()))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == [(6000, 6000, 2), (6001, 6000, 2)]

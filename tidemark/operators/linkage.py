@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import broadcast_if_small
+
 
 def deletion_variants(key: Column) -> Column:
     """The key and all keys with exactly one character removed."""
@@ -34,18 +36,35 @@ def name_clusters(records: DataFrame, evidence: list[str], most_edits: int = 2)
     clusters do not grow along chains of similar names. Ids that are like a member
     only are clustered again among themselves, until none is left with a match.
     """
-    clusters, pool = None, records
+    clusters, pool = None, with_company(records, evidence)
     while True:
         found, pool = _centred(pool, evidence, most_edits)
         clusters = found if clusters is None else clusters.union(found)
         if pool.isEmpty():
             break
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return clusters.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+    return clusters.join(sizes.hint("merge"), "cluster_id").select("id", "cluster_id", "cluster_size")
+
+
+def with_company(records: DataFrame, evidence: list[str]) -> DataFrame:
+    """The records that share a name variant and the evidence with another record, and perhaps a few more.
+
+    Most names have no match, and each has as many variants as letters. Variants
+    are therefore counted as hashes first, so that only records that can be linked
+    are spelled out. Equal hashes of different variants let a record in needlessly.
+    """
+    hashes = F.transform(deletion_variants(F.col("name_key")), lambda variant: F.xxhash64(variant, *evidence))
+    blocks = records.select("id", F.explode(hashes).alias("_block"))
+    shared = broadcast_if_small(blocks.groupBy("_block").count().where("count > 1").select("_block").checkpoint())
+    ids = blocks.join(shared, "_block", "left_semi").select("id").distinct().checkpoint()
+    return records.join(broadcast_if_small(ids), "id", "left_semi").checkpoint()
 
 
 def _centred(records: DataFrame, evidence: list[str], most_edits: int) -> tuple[DataFrame, DataFrame]:
-    """Clusters (id, cluster_id) around the centres that no other centre claims, and the matched records left over."""
+    """Clusters (id, cluster_id) around the centres that no other centre claims, and the matched records left over.
+
+    Variants are many times larger than Spark estimates, so the joins ask for a shuffle.
+    """
     variants = records.select("id", "name_key", *evidence, F.explode(deletion_variants(F.col("name_key"))).alias("_variant"))
     centers = variants.groupBy("_variant", *evidence).agg(F.min(F.struct("id", "name_key")).alias("center"))
 
@@ -53,7 +72,7 @@ def _centred(records: DataFrame, evidence: list[str], most_edits: int) -> tuple[
         return F.levenshtein(F.col(name), F.col(center)) <= most_edits
 
     links = (
-        variants.join(centers, ["_variant", *evidence])
+        variants.join(centers.hint("merge"), ["_variant", *evidence])
         .where((F.col("id") != F.col("center.id")) & near("name_key", "center.name_key"))
         .groupBy("id", "name_key", *evidence)
         .agg(F.min("center").alias("center"))
@@ -63,15 +82,15 @@ def _centred(records: DataFrame, evidence: list[str], most_edits: int) -> tuple[
     above = links.select(F.col("id").alias("_id"), F.col("center").alias("above"))
     linked = links.select(F.col("id").alias("_linked"))
     members = (
-        links.join(above, F.col("center.id") == F.col("_id"), "left")
+        links.join(above.hint("merge"), F.col("center.id") == F.col("_id"), "left")
         .withColumn("center", F.coalesce("above", "center"))
         .where(near("name_key", "center.name_key"))
-        .join(linked, F.col("center.id") == F.col("_linked"), "left_anti")
+        .join(linked.hint("merge"), F.col("center.id") == F.col("_linked"), "left_anti")
         .select("id", F.col("center.id").alias("cluster_id"))
         .checkpoint()
     )
     clusters = members.union(members.select("cluster_id", "cluster_id").distinct())
-    return clusters, links.drop("center").join(members, "id", "left_anti").checkpoint()
+    return clusters, links.drop("center").join(members.hint("merge"), "id", "left_anti").checkpoint()
 
 
 def connected_components(edges: DataFrame, src: str = "id", dst: str = "center") -> DataFrame:

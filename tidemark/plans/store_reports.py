@@ -453,7 +453,7 @@ def fuzzy_customer_matching(snapshots: DataFrame, registers: DataFrame) -> DataF
     wanted = ["id", "customer_first_name", "customer_last_name", "start_date", "end_date"]
     current = latest_rows(registers.dropna(subset=wanted)).select(*wanted)
     stored = newest(snapshots).dropna(subset=wanted).select(*wanted).dropDuplicates(["id"])
-    rows = current.unionByName(stored.join(current.select("id"), "id", "left_anti"))
+    rows = current.unionByName(stored.join(current.select("id").hint("merge"), "id", "left_anti"))
     records = rows.select(
         "id",
         F.concat_ws(" ", name_key("customer_first_name"), name_key("customer_last_name")).alias("name_key"),
@@ -462,8 +462,9 @@ def fuzzy_customer_matching(snapshots: DataFrame, registers: DataFrame) -> DataF
     ).where(F.length("name_key") > 1)
     # Only periods that several customers share can link any.
     shared = records.groupBy("start_date", "end_date").count().where("count > 1").drop("count")
-    records = records.join(shared, ["start_date", "end_date"]).checkpoint()
-    return name_clusters(records, ["start_date", "end_date"]).join(records.select("id", "name_key"), "id")
+    records = records.join(shared.hint("merge"), ["start_date", "end_date"]).checkpoint()
+    clusters = name_clusters(records, ["start_date", "end_date"])
+    return clusters.join(records.select("id", "name_key").hint("merge"), "id")
 
 
 def fuzzy_customer_matching_job(spark: SparkSession, tables_dir: str) -> DataFrame:
