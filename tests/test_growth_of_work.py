@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.rows import SNAPSHOT_DDL, D
-from tidemark.plans.history import publish_every_day
+from tests.rows import SNAPSHOT_DDL, D, catalog, line, registers
+from tidemark.plans.history import publish_every_day, refresh_consistency_check
 from tidemark.session import new_run_folder
 
 
@@ -27,3 +27,12 @@ def test_daily_states_are_written_without_a_shuffle(spark):
     stages = {s for job in tracker.getJobIdsForGroup(root) for s in tracker.getJobInfo(job).stageIds}
     assert len(stages) == 1
     assert {r["date"]: r["count"] for r in spark.read.parquet(root).groupBy("date").count().collect()} == dict.fromkeys(days, 4000)
+
+
+
+def test_consistency_check_moves_no_names(spark, capsys):
+    journal = registers(spark, [line(i % 5, D(2024, 1, 1 + i), cost=i) for i in range(9)] + [line(None, D(2024, 1, 4))])
+    result = refresh_consistency_check(journal, catalog(spark))
+    assert {(r.rows_full, r.mismatched_ids) for r in result.collect()} == {(6, 0)}
+    result.explain()
+    assert "customer_first_name" not in capsys.readouterr().out
