@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.rows import SNAPSHOT_DDL, D, catalog, line, registers
 from tidemark.plans.history import publish_every_day, refresh_consistency_check
 from tidemark.session import new_run_folder
+from tidemark.streaming import jobs
 
 
 def _customers(spark, days):
@@ -36,3 +37,12 @@ def test_consistency_check_moves_no_names(spark, capsys):
     assert {(r.rows_full, r.mismatched_ids) for r in result.collect()} == {(6, 0)}
     result.explain()
     assert "customer_first_name" not in capsys.readouterr().out
+
+
+def test_change_log_keeps_no_names(spark):
+    root = new_run_folder(spark, "test-feed")
+    registers(spark, [line(1, D(2024, 1, 1)), line(1, D(2024, 1, 2), cost=61)]).write.parquet(f"{root}/in")
+    source = jobs.journal_stream(spark, f"{root}/in", spark.read.parquet(f"{root}/in").schema)
+    jobs.change_feed_stream(source, catalog(spark), f"{root}/out", f"{root}/ck")
+    assert [r.change for r in jobs.read_change_feed(spark, f"{root}/out").orderBy("date").collect()] == ["insert", "update"]
+    assert "customer_first_name" not in spark.read.option("mergeSchema", "true").parquet(f"{root}/out").columns

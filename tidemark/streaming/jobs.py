@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tidemark.functions.rows import row_digest
 from tidemark.operators.versions import plan_catalog
 from tidemark.plans.intake import split_lines
 from tidemark.schemas import JOURNAL_FIELDS, PAYLOAD_FIELDS, SNAPSHOT_FIELDS, SNAPSHOT_FILE_SCHEMA, VERSION_ORDER
@@ -259,9 +260,7 @@ def read_stream_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 
 _CHANGE_LOG_SCHEMA = (
-    "id bigint, date date, loaded_at timestamp, line_no bigint, active boolean, subscription string, "
-    "customer_first_name string, customer_last_name string, cost bigint, start_date date, end_date date, "
-    "change string, record string, arrival_day date"
+    "id bigint, date date, loaded_at timestamp, line_no bigint, payload bigint, change string, record string, arrival_day date"
 )
 
 
@@ -274,7 +273,8 @@ def change_feed_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoi
     (newer, same payload) or an `update`. `read_change_feed` reads the result.
 
     The log holds the feed by arrival day, which is where copies of a line
-    are looked for, and each batch's newest row per customer. The newest row
+    are looked for, and each batch's newest row per customer, with a hash of the
+    payload, which is enough to tell whether it changed. The newest row
     before a line is the greatest of the stored one, that of the batch's
     earlier hours and that of its own hour, so a customer's lines of one
     batch spread over as many tasks as there are hours.
@@ -282,12 +282,12 @@ def change_feed_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoi
     spark = source.sparkSession
     cat = plan_catalog(catalog)
     schema = T.StructType.fromDDL(_CHANGE_LOG_SCHEMA)
-    line = F.struct(*VERSION_ORDER, *PAYLOAD_FIELDS)
+    line = F.struct(*VERSION_ORDER, "payload")
 
     def write(batch: DataFrame, path: str) -> None:
         valid = batch.where(F.col("id").isNotNull()).join(cat.select("subscription"), "subscription", "left_semi")
-        rows = valid.select("id", line.alias("line"), arrival_day().alias("arrival_day"), *VERSION_ORDER).checkpoint()
-        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        rows = valid.select("id", *VERSION_ORDER, row_digest(PAYLOAD_FIELDS).alias("payload")).checkpoint()
+        days = [r[0] for r in rows.select(arrival_day()).distinct().collect()]
         log = read_log(spark, out, schema)
         known = (
             log.where((F.col("record") == "feed") & F.col("arrival_day").isin(days))
@@ -303,25 +303,26 @@ def change_feed_stream(source: DataFrame, catalog: DataFrame, out: str, checkpoi
             .withColumn("_hour", F.date_trunc("hour", "loaded_at"))
         )
         held = read_newest_rows(spark, out, schema, "record = 'held'").select("id", line.alias("_held"))
-        hours = rows.groupBy("id", "_hour").agg(F.max("line").alias("_newest"))
+        hours = rows.groupBy("id", "_hour").agg(F.max(line).alias("_newest"))
         earlier = Window.partitionBy("id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
         hours = hours.withColumn("_before", F.max("_newest").over(earlier)).join(held, "id", "left")
+        hours = hours.select("id", "_hour", F.greatest("_held", "_before").alias("_before"))
         within = Window.partitionBy("id", "_hour").orderBy("loaded_at", "date", "line_no", "_repeat")
-        before = F.greatest("_held", "_before", F.max("line").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+        before = F.greatest("_before", F.max(line).over(within.rowsBetween(Window.unboundedPreceding, -1)))
         judged = rows.join(hours, ["id", "_hour"]).withColumn("_last", before)
 
-        def payload(name: str) -> Column:
-            return F.struct(*[F.col(f"{name}.{c}") for c in PAYLOAD_FIELDS])
-
         change = (
             F.when(F.col("_repeat"), "repeat")
             .when(F.col("_last").isNull(), "insert")
-            .when(F.col("line") < F.col("_last"), "stale")
-            .when(payload("line") == payload("_last"), "no_change")
+            .when(line < F.col("_last"), "stale")
+            .when(F.col("payload") == F.col("_last.payload"), "no_change")
             .otherwise("update")
         )
-        feed = judged.select("id", "line.*", change.alias("change"), F.lit("feed").alias("record"), "arrival_day")
-        newest = rows.groupBy("id").agg(F.max("line").alias("line")).select(
+        feed = judged.select(
+            "id", *VERSION_ORDER, F.lit(None).cast("long").alias("payload"), change.alias("change"),
+            F.lit("feed").alias("record"), arrival_day().alias("arrival_day"),
+        )
+        newest = rows.groupBy("id").agg(F.max(line).alias("line")).select(
             "id", "line.*", F.lit(None).cast("string"), F.lit("held"), F.lit(None).cast("date")
         )
         feed.union(newest).write.partitionBy("record", "arrival_day").parquet(path)
