@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.rows import SNAPSHOT_DDL, D, catalog, line, registers
 from tidemark.plans.history import publish_every_day, refresh_consistency_check
 from tidemark.session import new_run_folder
+from tidemark.sources.bucketed import BucketedSnapshots
 from tidemark.streaming import jobs
 
 
@@ -30,6 +31,19 @@ def test_daily_states_are_written_without_a_shuffle(spark):
     assert {r["date"]: r["count"] for r in spark.read.parquet(root).groupBy("date").count().collect()} == dict.fromkeys(days, 4000)
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    store = BucketedSnapshots(spark, new_run_folder(spark, "test-bucket"))
+    spark.conf.set(name, "8k")
+    try:
+        assert store.replace(_customers(spark, [D(2024, 1, 1)]))
+    finally:
+        spark.conf.set(name, before)
+    rows = store.read(D(2024, 1, 1))
+    assert rows.count() == 4000 and len(rows.inputFiles()) > 1
+
+
 
 def test_consistency_check_moves_no_names(spark, capsys):
     journal = registers(spark, [line(i % 5, D(2024, 1, 1 + i), cost=i) for i in range(9)] + [line(None, D(2024, 1, 4))])
