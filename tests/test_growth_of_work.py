@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.rows import SNAPSHOT_DDL, D, catalog, line, registers
+from tidemark.plans.erasure import without_customers
 from tidemark.plans.history import publish_every_day, refresh_consistency_check
 from tidemark.session import new_run_folder
 from tidemark.sources.bucketed import BucketedSnapshots
@@ -44,6 +45,12 @@ def test_a_large_bucket_is_written_by_several_tasks(spark):
     assert rows.count() == 4000 and len(rows.inputFiles()) > 1
 
 
+def test_many_erasure_requests_do_not_shuffle_the_table(spark):
+    requests = spark.range(15_000_000).where("id % 100 = 7")
+    kept = without_customers(spark.range(1000), requests)
+    assert kept.count() == 990
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+
 
 def test_consistency_check_moves_no_names(spark, capsys):
     journal = registers(spark, [line(i % 5, D(2024, 1, 1 + i), cost=i) for i in range(9)] + [line(None, D(2024, 1, 4))])

@@ -17,9 +17,14 @@ from tidemark.sources import lines as raw
 _LINE_KEY = ["file_name", "line_no", "line"]
 
 
+# Requested ids, which are single numbers, are sent to every task up to this count, so that no table is shuffled.
+BROADCAST_REQUESTS = 1_000_000
+
+
 def without_customers(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Rows of a table with an `id` whose customer is not in `requests`; null ids stay."""
-    return rows.join(broadcast_if_small(requests.select("id").distinct()), "id", "left_anti").select(*rows.columns)
+    asked = broadcast_if_small(requests.select("id").distinct(), BROADCAST_REQUESTS)
+    return rows.join(asked, "id", "left_anti").select(*rows.columns)
 
 
 def lines_without_customers(lines: DataFrame, requests: DataFrame) -> DataFrame:
@@ -28,18 +33,19 @@ def lines_without_customers(lines: DataFrame, requests: DataFrame) -> DataFrame:
     A line concerns the customer it names as its `id`. A line without a readable id,
     such as a broken one, concerns every customer whose number it holds anywhere.
     """
-    numbers = F.when(F.col("id").isNotNull(), F.array(F.col("id").cast("string"))).otherwise(
-        F.array_distinct(F.regexp_extract_all("line", F.lit("[0-9]+"), F.lit(0)))
-    )
-    asked = broadcast_if_small(requests.select(F.col("id").cast("string").alias("number")).distinct())
+    parsed = raw.with_parsed_fields(lines).select(*lines.columns, "id")
+    asked = requests.select(F.col("id").cast("string").alias("number")).distinct()
+    numbers = F.array_distinct(F.regexp_extract_all("line", F.lit("[0-9]+"), F.lit(0)))
     concerned = (
-        raw.with_parsed_fields(lines)
+        parsed.where("id is null")
         .select(*_LINE_KEY, F.explode(numbers).alias("number"))
-        .join(asked, "number", "left_semi")
+        .join(broadcast_if_small(asked, BROADCAST_REQUESTS), "number", "left_semi")
         .select(*[F.col(c).alias(f"_{c}") for c in _LINE_KEY])
         .distinct()
+        .checkpoint()
     )
-    return lines.join(concerned, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _LINE_KEY], "left_anti")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _LINE_KEY]
+    return without_customers(parsed, requests).join(broadcast_if_small(concerned), same, "left_anti").select(*lines.columns)
 
 
 def erase_customers(tables: dict[str, DataFrame], requests: DataFrame, root: str) -> DataFrame:
