@@ -42,7 +42,7 @@ def test_a_large_bucket_is_written_by_several_tasks(spark):
     finally:
         spark.conf.set(name, before)
     rows = store.read(D(2024, 1, 1))
-    assert rows.count() == 4000 and len(rows.inputFiles()) > 1
+    assert rows.count() == 4000 and len([f for f in rows.inputFiles() if "/rows/" in f]) > 1
 
 
 def test_many_erasure_requests_do_not_shuffle_the_table(spark):
