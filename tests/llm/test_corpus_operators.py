@@ -1,5 +1,7 @@
 import os
 import random
+import tracemalloc
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -86,6 +88,22 @@ def test_near_duplicates_of_odd_documents(spark):
     assert near_duplicates.duplicate_classes(documents(spark, [])).count() == 0
 
 
+def test_texts_of_a_large_batch_are_not_all_held_as_strings():
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i} " + "word " * 800 for i in range(4000)]})
+    tracemalloc.start()
+    try:
+        list(near_duplicates._cell_batches([batch]))
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes / 2
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_of_an_earlier_task_are_let_go():
+    earlier = weakref.ref(near_duplicates._task_hasher(1))
+    near_duplicates._task_hasher(2)
+    assert earlier() is None
+
+
 def test_benchmark_items_are_found_with_other_numbers_and_names(spark):
     """Made-up questions; documents 3 and 4 change their values, 5 does so inconsistently."""
     item = "If Maria buys 3 pens for 12 dollars and then Maria gives 3 pens away, how much did each of the pens cost her?"

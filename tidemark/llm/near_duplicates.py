@@ -29,11 +29,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,6 +48,8 @@ BANDS, BAND_SAMPLES = 20, 5
 BINS = BANDS * BAND_SAMPLES
 # Texts that are compared with each other in one task, at most twice as many.
 PART_TEXTS = 250
+# Rows of a batch whose texts are Python strings at the same time.
+SLICE_ROWS = 500
 # Words are hashed into this many cells to count the documents that have them;
 # the IDF table has this size whatever the corpus.
 IDF_CELLS = 1 << 18
@@ -135,21 +138,30 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / total) if total else 1.0
 
 
-def _cell_frames(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, a few at a time: a batch of long texts is large, and would be held twice as strings."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def _cell_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, counts, rows = WordHasher(), np.zeros(IDF_CELLS, np.int64), 0
-    for frame in frames:
-        for text in frame["text"]:
+    for part in _slices(batches):
+        for text in part.column("text").to_pylist():
             counts[np.unique(hasher(text) & np.uint64(IDF_CELLS - 1)).astype(np.int64)] += 1
-        rows += len(frame)
+        rows += len(part)
     cells = np.flatnonzero(counts)
-    yield pd.DataFrame({"cell": np.append(cells, -1), "documents": np.append(counts[cells], rows)})
+    yield pa.RecordBatch.from_pydict(
+        {"cell": np.append(cells, -1).astype(np.int32), "documents": np.append(counts[cells], rows)}
+    )
 
 
 def inverse_frequencies(documents: DataFrame) -> np.ndarray:
     """Smoothed IDF per word cell, counted over all texts, between 1 (in every text) and 2 (in one)."""
     found = (
         documents.select("text")
-        .mapInPandas(_cell_frames, "cell int, documents long")
+        .mapInArrow(_cell_batches, "cell int, documents long")
         .groupBy("cell")
         .agg(F.sum("documents").alias("documents"))
         .toPandas()
@@ -159,38 +171,42 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
     return 1 + np.log((counts[-1] + 1) / (counts[:-1] + 1)) / np.log(counts[-1] + 2)
 
 
-def _sketch_frames(frames: Iterable[pd.DataFrame], idf: Broadcast) -> Iterator[pd.DataFrame]:
+def _sketch_batches(batches: Iterable[pa.RecordBatch], idf: Broadcast) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for frame in frames:
+    for part in _slices(batches):
         copies, bands = [], []
-        for text in frame["text"]:
+        for text in part.column("text").to_pylist():
             words = hasher(text)
             copies.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest())
             bands.append(band_values(*weighted_shingles(words, idf.value)) if len(words) else np.empty(0, np.int64))
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "copy": copies, "bands": bands})
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array(copies, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "copy", "bands"],
+        )
 
 
-def _similar_frames(frames: Iterable[pd.DataFrame], idf: Broadcast, least: float) -> Iterator[pd.DataFrame]:
+def _similar_batches(batches: Iterable[pa.RecordBatch], idf: Broadcast, least: float) -> Iterator[pa.RecordBatch]:
     hasher, center, shingles = WordHasher(), None, None
-    for frame in frames:
-        keep = np.zeros(len(frame), bool)
-        for i, row in enumerate(frame.itertuples(index=False)):
-            if row.center != center:  # rows come sorted by center
-                center, shingles = row.center, weighted_shingles(hasher(row.center_text), idf.value)
-            keep[i] = similarity(weighted_shingles(hasher(row.text), idf.value), shingles) >= least
-        yield frame.loc[keep, ["id", "center"]]
-
-
-@cache
-def _hasher() -> WordHasher:
-    """One hasher per Python worker."""
+    for part in _slices(batches):
+        keep = []
+        for own, text, i in zip(part.column("center").to_pylist(), part.column("text").to_pylist(), range(len(part))):
+            if own != center:  # rows come sorted by center
+                center, shingles = own, weighted_shingles(hasher(part.column("center_text")[i].as_py()), idf.value)
+            keep.append(similarity(weighted_shingles(hasher(text), idf.value), shingles) >= least)
+        yield part.select(["id", "center"]).filter(pa.array(keep, pa.bool_()))
+
+
+@lru_cache(maxsize=1)
+def _task_hasher(task: int) -> WordHasher:
+    """One hasher for all groups of a task. Python workers outlive tasks, so the words of earlier ones are let go."""
     return WordHasher()
 
 
 def _joining_links(texts: pd.DataFrame, idf: Broadcast, least: float) -> pd.DataFrame:
     """Links between classes, from all similar pairs among some texts: a spanning forest of the classes."""
     texts = texts.drop_duplicates("id")
-    vectors = [weighted_shingles(_hasher()(text), idf.value) for text in texts["text"]]
+    hasher = _task_hasher(TaskContext.get().taskAttemptId())
+    vectors = [weighted_shingles(hasher(text), idf.value) for text in texts["text"]]
     owner = np.repeat(np.arange(len(vectors)), [len(shingles) for shingles, _ in vectors])
     shingles, weights = (np.concatenate(column) for column in zip(*vectors))
     total = np.bincount(owner, weights, len(vectors))
@@ -293,8 +309,8 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
     ship_package(spark)
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     idf = spark.sparkContext.broadcast(inverse_frequencies(documents))
-    sketches = documents.mapInPandas(
-        partial(_sketch_frames, idf=idf), "doc_id long, copy binary, bands array<long>"
+    sketches = documents.mapInArrow(
+        partial(_sketch_batches, idf=idf), "doc_id long, copy binary, bands array<long>"
     ).checkpoint()
     originals = sketches.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")).checkpoint()
     crowded = crowded_buckets(originals.select("id", "bands"))
@@ -311,7 +327,7 @@ def duplicate_classes(documents: DataFrame, least: float = 0.8) -> DataFrame:
     links = (
         compared.sortWithinPartitions("center")
         .select("id", "center", "text", "center_text")
-        .mapInPandas(partial(_similar_frames, idf=idf, least=least), "id long, center long")
+        .mapInArrow(partial(_similar_batches, idf=idf, least=least), "id long, center long")
         .checkpoint()
     )
     found = originals.select("copy", "id").join(_components(links), "id", "left")
